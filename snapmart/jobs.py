@@ -419,8 +419,21 @@ def fact_answers(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def shared(wh: Warehouse) -> Warehouse:
+    """Parse the documents once for a job with many answers: checkpoint them to the shared folder.
+
+    The checkpoint also cuts the lineage, so a lost executor recomputes from the checkpoint and
+    not from the lake.
+    """
+    from snapmart.session import work_root
+
+    work_root(wh.spark)
+    wh.docs = wh.docs.checkpoint(eager=True)
+    return wh
+
+
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.fact_summary(fact_answers(_wh(spark, data_dir)))
+    return dashboard.fact_summary(fact_answers(shared(_wh(spark, data_dir))))
 
 
 def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,11 +442,7 @@ def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     The documents are parsed once and checkpointed to the shared folder, so the dozen answers
     that read them do not each re-read and re-parse the lake.
     """
-    from snapmart.session import work_root
-
-    work_root(spark)
-    wh = _wh(spark, data_dir)
-    wh.docs = wh.docs.checkpoint(eager=True)
+    wh = shared(_wh(spark, data_dir))
     goals = leaders.goals_series(wh.fct_scorers)
     assists = leaders.assists_series(wh.fct_scorers)
     current = leaders.group_current_table(wh.standings)

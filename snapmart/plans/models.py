@@ -23,6 +23,7 @@ from snapmart.functions.expressions import (
     winner_id,
 )
 from snapmart.operators.snapshots import keep_latest, keep_latest_per_day, keep_pinned
+from snapmart.sources.feed import endpoint_path_pattern
 
 BY = ["competition_code"]
 
@@ -37,8 +38,9 @@ MODEL_NAMES = (
 )
 
 
-def of_endpoint(docs: DataFrame, endpoint: str) -> DataFrame:
-    return docs.where(F.col("endpoint") == endpoint)
+def of_endpoint(docs: DataFrame, *endpoints: str) -> DataFrame:
+    """Documents of the given endpoints, selected by a path pattern that pushes down compactly."""
+    return docs.where(F.col("path").rlike(endpoint_path_pattern(endpoints)))
 
 
 def elements(docs: DataFrame, array_path: str, alias: str = "e", keep=("competition_code", "snap_shot_date")) -> DataFrame:
@@ -69,7 +71,7 @@ def dim_teams(docs: DataFrame, pins: DataFrame) -> DataFrame:
 
     A team listed in two tables appears twice. A competition lacking either pinned document has no rows.
     """
-    pinned = keep_pinned(docs.where(F.col("endpoint").isin("teams", "standings")), pins, BY)
+    pinned = keep_pinned(of_endpoint(docs, "teams", "standings"), pins, BY)
     teams = team_elements(of_endpoint(pinned, "teams")).select(
         "competition_code",
         vtext("t", "$.id").alias("team_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.expressions import vtext
 from snapmart.operators.reshape import unpivot_sides
 from snapmart.operators.snapshots import keep_latest
-from snapmart.plans.models import match_fields
+from snapmart.plans.models import match_fields, of_endpoint
 
 BY = ["competition_code"]
 
@@ -177,7 +177,7 @@ def cross_competition_top_scorers(career: DataFrame, k: int = 100) -> DataFrame:
 
 def approx_distinct_scorers(docs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct player ids ever listed in each competition's scorers documents (HyperLogLog++)."""
-    rows = docs.where(F.col("endpoint") == "scorers").select(
+    rows = of_endpoint(docs, "scorers").select(
         "competition_code", F.explode(F.try_variant_get("doc", "$.scorers", "array<variant>")).alias("s")
     )
     ids = rows.select("competition_code", vtext("s", "$.player.id").alias("player_id")).where(F.col("player_id").isNotNull())

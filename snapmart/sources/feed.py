@@ -14,6 +14,7 @@ documents already co-located and moves only small key tables.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,16 @@ def table_name_of(endpoint: Column) -> Column:
 # ---------------------------------------------------------------- current copies
 
 
+def endpoint_path_pattern(endpoints: Iterable[str]) -> str:
+    """A regular expression true exactly for paths of three or more segments routed to ``endpoints``.
+
+    The file name is the third segment; its first '_' token, or its second after a leading 'wc',
+    must be one of the endpoints. One compact predicate keeps the scan filter small.
+    """
+    names = "|".join(re.escape(e) for e in endpoints)
+    return rf"^[^/]*/[^/]*/(?:wc_)?(?:{names})(?:[_/]|$)"
+
+
 def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, by_folder: bool = True) -> DataFrame:
     """One row per path: the copy with the greatest ``landed_at``, with its route.
 
@@ -93,24 +104,39 @@ def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, by_f
     hash-partitioned by ``(competition_code, snap_shot_date)``; a folder holds a handful of files,
     so no task gets more than a folder's worth of any one competition.
     """
-    routed = with_route(feed.select("path", "landed_at", "content"))
+    rows = feed.select("path", "landed_at", "content")
     if endpoints is not None:
-        routed = routed.where((F.col("n_segments") >= 3) & F.col("endpoint").isin(list(endpoints)))
-    # The route columns are functions of the path, so grouping by them too changes nothing
-    # but keeps them; the folder columns lead so the grouping reuses the folder partitioning.
-    keys = ["competition_code", "snap_shot_date", "path", "file_name", "endpoint", "n_segments"]
+        rows = rows.where(F.col("path").rlike(endpoint_path_pattern(list(endpoints))))
+    head = F.split(F.col("path"), "/", 3)
+    has_folder = F.size(head) == 3
+    keyed = rows.select(
+        "path",
+        "landed_at",
+        "content",
+        F.when(has_folder, F.get(head, 0)).alias("competition_code"),
+        F.when(has_folder, F.get(head, 1)).alias("snap_shot_date"),
+    )
     if by_folder:
-        routed = routed.repartition("competition_code", "snap_shot_date")
-    # Copies of one path that landed at the same time are identical, so the greatest
+        # Parsing, not bytes, is the cost after this shuffle, so keep the configured number of
+        # partitions rather than letting adaptive execution merge them by size.
+        n = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = keyed.repartition(n, "competition_code", "snap_shot_date")
+    # The folder columns are functions of the path; they lead so the grouping reuses the folder
+    # partitioning. Copies of one path that landed at the same time are identical, so the greatest
     # (landed_at, content) pair is the current copy without ambiguity.
-    current = routed.groupBy(*keys).agg(F.max(F.struct("landed_at", "content")).alias("copy"))
+    current = keyed.groupBy("competition_code", "snap_shot_date", "path").agg(
+        F.max(F.struct("landed_at", "content")).alias("copy")
+    )
+    segs = path_segments(F.col("path"))
+    n = F.size(segs)
+    file_name = F.when(n >= 3, F.get(segs, 2))
     return current.select(
         "path",
         "competition_code",
         "snap_shot_date",
-        "file_name",
-        "endpoint",
-        "n_segments",
+        file_name.alias("file_name"),
+        F.when(n >= 3, endpoint_of(file_name)).alias("endpoint"),
+        n.alias("n_segments"),
         F.col("copy.landed_at").alias("landed_at"),
         F.col("copy.content").alias("content"),
     )
