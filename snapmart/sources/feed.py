@@ -208,10 +208,33 @@ def route_endpoint(feed: DataFrame) -> DataFrame:
     return paths.select(
         "path",
         table.alias("table_name"),
-        F.col("endpoint").isin(list(STAGED_ENDPOINTS)).alias("staged"),
+        F.coalesce(F.col("endpoint").isin(list(STAGED_ENDPOINTS)), F.lit(False)).alias("staged"),
     )
 
 
+# The same routing stated in SQL over the landed-files table, as a check of route_endpoint.
+ROUTE_ENDPOINT_SQL = """
+WITH files AS (
+    SELECT DISTINCT path, string_split(string_split(path, '/')[3], '_') AS toks
+    FROM feed_files
+    WHERE len(string_split(path, '/')) >= 3
+), routed AS (
+    SELECT path, CASE WHEN toks[1] = 'wc' THEN toks[2] ELSE toks[1] END AS endpoint FROM files
+)
+SELECT path,
+       'stg_' || endpoint AS table_name,
+       coalesce(endpoint IN ('matches', 'standings', 'teams', 'scorers', 'metadata'), false) AS staged
+FROM routed
+"""
+
+# Snapshot folders stated in SQL, as a check of list_snapshots.
+LIST_SNAPSHOTS_SQL = """
+SELECT DISTINCT split_part(path, '/', 1) AS competition_code, split_part(path, '/', 2) AS snap_shot_date
+FROM feed_files
+WHERE len(string_split(path, '/')) >= 3
+"""
+
+
 def list_snapshots(feed: DataFrame) -> DataFrame:
     """Every snapshot folder in the lake, per competition, whatever its files hold."""
     return (
