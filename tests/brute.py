@@ -493,3 +493,360 @@ def late_files(feed, threshold=60):
         if late > threshold or after:
             out.append((p, c, s, f, late, after))
     return out
+
+
+# ---------------------------------------------------------------- more queries
+
+
+def _listings(docs):
+    """(competition, match id) -> {snapshot: first element listing it}."""
+    out = defaultdict(dict)
+    for d in by_endpoint(docs, "matches"):
+        for m in arr(get(d["obj"], "matches")):
+            mid = integer(get(m, "id"))
+            if mid is None:
+                continue
+            out[(d["competition_code"], mid)].setdefault(d["snap_shot_date"], m)
+    return out
+
+
+def match_changes(docs):
+    out = []
+    for (c, mid), by_snap in _listings(docs).items():
+        prev = None
+        for snap in sorted(by_snap):
+            m = by_snap[snap]
+            cur = (text(get(m, "status")), integer(get(m, "score", "fullTime", "home")), integer(get(m, "score", "fullTime", "away")))
+            if prev is None or cur != prev[1]:
+                out.append((c, mid, snap, None if prev is None else prev[0], cur[0], None if prev is None else prev[1][0], cur[1], cur[2]))
+            prev = (snap, cur)
+    return out
+
+
+def result_latency(docs):
+    out = []
+    for (c, mid), by_snap in _listings(docs).items():
+        finished = {}
+        for d in by_endpoint(docs, "matches"):
+            if d["competition_code"] != c:
+                continue
+            for m in arr(get(d["obj"], "matches")):
+                if integer(get(m, "id")) == mid and text(get(m, "status")) == "FINISHED":
+                    finished.setdefault(d["snap_shot_date"], m)
+        if not finished:
+            continue
+        snap = min(finished)
+        raw = text(get(finished[snap], "utcDate"))
+        kickoff = dt.datetime.fromisoformat(raw.replace("Z", "+00:00")) if raw else None
+        latency = None if kickoff is None else (key_time(snap) - kickoff) // dt.timedelta(minutes=1)
+        out.append((c, mid, kickoff, snap, latency))
+    return out
+
+
+def _by_player(scorers):
+    groups = defaultdict(list)
+    for r in scorers:
+        groups[(r[0], r[2])].append(r)
+    return {k: sorted(v, key=lambda r: r[1]) for k, v in groups.items()}
+
+
+def _lt(a, b):
+    return a is not None and b is not None and a < b
+
+
+def tally_revisions(scorers):
+    out = []
+    for (c, pid), rows in _by_player(scorers).items():
+        for prev, cur in zip(rows, rows[1:]):
+            if _lt(cur[5], prev[5]) or _lt(cur[6], prev[6]) or _lt(cur[7], prev[7]):
+                out.append((c, pid, cur[3], cur[1], prev[1], cur[5], prev[5], cur[6], prev[6], cur[7], prev[7]))
+    return out
+
+
+def daily_goal_deltas(scorers):
+    out = []
+    for (c, pid), rows in _by_player(scorers).items():
+        for i, r in enumerate(rows):
+            delta = r[5] if i == 0 else (None if r[5] is None or rows[i - 1][5] is None else r[5] - rows[i - 1][5])
+            out.append((c, pid, r[1], r[5], delta))
+    return out
+
+
+def head_to_head(matches):
+    pairs = {}
+    for c, mid, stage, h, a, hs, as_ in matches:
+        if None in (h, a, hs, as_) or h == a:
+            continue
+        ta, tb = min(h, a), max(h, a)
+        ga, gb = (hs, as_) if h == ta else (as_, hs)
+        p = pairs.setdefault((ta, tb), [0, 0, 0, 0, 0, 0, set()])
+        p[0] += 1
+        p[1] += ga > gb
+        p[2] += ga < gb
+        p[3] += ga == gb
+        p[4] += ga
+        p[5] += gb
+        p[6].add(c)
+    return [(a, b, *v[:6], len(v[6])) for (a, b), v in pairs.items()]
+
+
+def computed_group_tables(docs):
+    rec = {}
+    for c, m in match_elements(docs):
+        if text(get(m, "stage")) != "GROUP_STAGE" or text(get(m, "status")) != "FINISHED":
+            continue
+        g = text(get(m, "group"))
+        h, a = integer(get(m, "homeTeam", "id")), integer(get(m, "awayTeam", "id"))
+        hs, as_ = field_score(m, "home", True), field_score(m, "away", True)
+        if g is None or None in (h, a, hs, as_):
+            continue
+        for team, f, x in ((h, hs, as_), (a, as_, hs)):
+            r = rec.setdefault((c, g, team), [0, 0, 0, 0, 0, 0])
+            r[0] += 1
+            r[1] += f > x
+            r[2] += f == x
+            r[3] += f < x
+            r[4] += f
+            r[5] += x
+    return [(c, g, t, *v, v[4] - v[5], 3 * v[1] + v[2]) for (c, g, t), v in rec.items()]
+
+
+def standings_reconciliation(standings, computed):
+    feed = defaultdict(list)
+    for r in _latest_rows(standings, 1):
+        feed[(r[0], r[2])].append((r[8], r[4], r[5], r[6]))
+    calc = defaultdict(list)
+    for c, g, t, played, won, drawn, lost, gf, ga, gd, pts in computed:
+        calc[(c, str(t))].append((played, pts, gf, ga))
+    out = []
+    for key in set(feed) | set(calc):
+        for f in feed.get(key, [None]):
+            for k in calc.get(key, [None]):
+                if f is None or k is None or f != k:
+                    out.append((*key, *(f or (None,) * 4), *(k or (None,) * 4)))
+    return out
+
+
+def referee_workload(referees):
+    per = defaultdict(lambda: (set(), set()))
+    for c, mid, rid, name in referees:
+        if rid is None:
+            continue
+        per[rid][0].add((c, mid))
+        per[rid][1].add(c)
+    return [(rid, len(m), len(cs)) for rid, (m, cs) in per.items()]
+
+
+def _sum_or_none(values):
+    vals = [v for v in values if v is not None]
+    return sum(vals) if vals else None
+
+
+def player_career_totals(scorers):
+    groups = defaultdict(list)
+    for r in _latest_rows(scorers, 1):
+        groups[r[2]].append(r)
+    out = []
+    for pid, rows in groups.items():
+        names = [r[3] for r in rows if r[3] is not None]
+        out.append((pid, min(names) if names else None, len({r[0] for r in rows}), _sum_or_none(r[5] for r in rows),
+                    _sum_or_none(r[6] for r in rows), _sum_or_none(r[7] for r in rows)))
+    return out
+
+
+def cross_competition_top_scorers(career, k=100):
+    scored = [r for r in career if r[3] is not None]
+    out = []
+    for r in scored:
+        rank = 1 + sum(1 for o in scored if o[3] > r[3])
+        if rank <= k:
+            out.append((r[0], r[1], r[3], rank))
+    return out
+
+
+def snapshot_inventory(feed, docs):
+    folders = defaultdict(lambda: [set(), None, None])
+    for r in feed:
+        rt = route(r["path"])
+        if rt is None:
+            continue
+        f = folders[rt[:2]]
+        f[0].add(r["path"])
+        f[1] = r["landed_at"] if f[1] is None else min(f[1], r["landed_at"])
+        f[2] = r["landed_at"] if f[2] is None else max(f[2], r["landed_at"])
+    per_doc = defaultdict(list)
+    for d in docs:
+        per_doc[(d["competition_code"], d["snap_shot_date"])].append(d["endpoint"])
+    return [(c, s, len(p), len(per_doc.get((c, s), [])), set(per_doc.get((c, s), [])) == set(ENDPOINTS), lo, hi)
+            for (c, s), (p, lo, hi) in folders.items()]
+
+
+def latest_snapshots(docs):
+    best = {}
+    for d in docs:
+        k = (d["competition_code"], "stg_" + d["endpoint"])
+        best[k] = max(best.get(k, ""), d["snap_shot_date"])
+    return [(c, t, s) for (c, t), s in best.items()]
+
+
+def pinned_snapshot_gaps(docs, pins):
+    out = []
+    for p in pins:
+        have = {d["endpoint"] for d in docs if d["competition_code"] == p["competition_code"] and d["snap_shot_date"] == p["pinned_snapshot"]}
+        t, s = "teams" in have, "standings" in have
+        if not (t and s):
+            out.append((p["competition_code"], p["pinned_snapshot"], t, s))
+    return out
+
+
+def squad_additions_after_pin(docs, pins):
+    out = []
+    for p in pins:
+        c = p["competition_code"]
+        teams = [d for d in by_endpoint(docs, "teams") if d["competition_code"] == c]
+        if not teams:
+            continue
+        latest_key = max(d["snap_shot_date"] for d in teams)
+        pinned = {(row[4], row[0]) for d in teams if d["snap_shot_date"] == p["pinned_snapshot"] for row in squad(d)}
+        names = defaultdict(list)
+        for d in teams:
+            if d["snap_shot_date"] == latest_key:
+                for pid, name, _, _, tid in squad(d):
+                    if (tid, pid) not in pinned:
+                        names[(tid, pid)].append(name)
+        for (tid, pid), ns in names.items():
+            given = [n for n in ns if n is not None]
+            out.append((c, tid, pid, min(given) if given else None))
+    return out
+
+
+def incremental_load(docs, staged):
+    done = {(r["competition_code"], r["snap_shot_date"], r["endpoint"]) for r in staged}
+    return [("stg_" + d["endpoint"], d["competition_code"], d["snap_shot_date"], d["path"]) for d in docs
+            if (d["competition_code"], d["snap_shot_date"], "stg_" + d["endpoint"]) not in done]
+
+
+def age(dob, as_of):
+    try:
+        born = dt.date.fromisoformat(dob) if dob else None
+    except ValueError:
+        born = None
+    if born is None:
+        return None
+    return as_of.year - born.year - ((as_of.month, as_of.day) < (born.month, born.day))
+
+
+def oldest_scorer(scorers, players, pins):
+    as_of = {p["competition_code"]: p["as_of"] for p in pins}
+    scoring = {(r[0], r[2]) for r in _latest_rows(scorers, 1) if r[5] is not None and r[5] > 0}
+    best = {}
+    for c, pid, name, pos, dob, tid in players:
+        if (c, pid) in scoring:
+            key = (dob is None, dob or "", name is None, name or "")
+            if c not in best or key < best[c][0]:
+                best[c] = (key, (name, dob))
+    return [(c, n, d, age(d, as_of[c]) if c in as_of else None) for c, (_, (n, d)) in best.items() if c in as_of]
+
+
+def squad_age_extremes(players, teams, pins):
+    as_of = {p["competition_code"]: p["as_of"] for p in pins}
+    names = defaultdict(list)
+    for t in teams:
+        names[(t[0], t[1])].append(t[2])
+    ages = defaultdict(list)
+    for c, pid, name, pos, dob, tid in players:
+        if c not in as_of:
+            continue
+        for tn in names.get((c, tid), []):
+            ages[(c, tn)].append(age(dob, as_of[c]))
+    means = defaultdict(list)
+    for (c, tn), xs in ages.items():
+        vals = [x for x in xs if x is not None]
+        means[c].append((tn, sum(vals) / len(vals) if vals else None))
+    out = []
+    for c, rows in means.items():
+        oldest = min(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0] is None, r[0] or ""))
+        youngest = min(rows, key=lambda r: (r[1] is None, r[1] or 0, r[0] is None, r[0] or ""))
+        out += [(c, oldest[0], oldest[1], "oldest"), (c, youngest[0], youngest[1], "youngest")]
+    return out
+
+
+def assist_kpis(scorers):
+    latest = _latest_rows(scorers, 1)
+    out = []
+    for c in {r[0] for r in latest}:
+        rows = [r for r in latest if r[0] == c]
+        top = min(rows, key=lambda r: (-r[6], r[3] is None, r[3] or ""))
+        out.append((c, top[3], top[6], sum(r[6] for r in rows), sum(1 for r in rows if r[6] > 0)))
+    return out
+
+
+def goals_race(scorers, k=5):
+    series = [(r[0], key_time(r[1]).replace(tzinfo=None), r[3], r[5]) for r in scorers]
+    out = []
+    for c in {r[0] for r in series}:
+        peaks = {}
+        for _, _, name, goals in (r for r in series if r[0] == c):
+            if name is None:
+                continue
+            if goals is not None:
+                peaks[name] = max(peaks.get(name) if peaks.get(name) is not None else goals, goals)
+            else:
+                peaks.setdefault(name, None)
+        order = sorted(peaks, key=lambda n: (peaks[n] is None, -(peaks[n] or 0), n))[:k]
+        rank = {n: i + 1 for i, n in enumerate(order)}
+        out += [(c, ts, name, goals, rank[name]) for cc, ts, name, goals in series if cc == c and name in rank]
+    return out
+
+
+def standings_series(standings, teams):
+    names = defaultdict(list)
+    for t in teams:
+        names[(t[0], t[1])].append((t[2], t[7]))
+    return [(r[0], key_time(r[1]).replace(tzinfo=None), r[3], r[4], r[5], r[7], tn, gn)
+            for r in standings for tn, gn in names.get((r[0], r[2]), [])]
+
+
+def group_current_table(series):
+    best = {}
+    for r in series:
+        if r[7] is not None:
+            best[(r[0], r[7])] = max(best.get((r[0], r[7]), r[1]), r[1])
+    return [(r[0], r[7], r[6], r[3], r[4], r[5], r[2]) for r in series if r[7] is not None and r[1] == best[(r[0], r[7])]]
+
+
+def knockout_results(knockout, teams):
+    codes = defaultdict(list)
+    for t in teams:
+        codes[(t[0], t[1])].append(t[3])
+    out = []
+    for c, mid, stage, dur, h, a, hs, as_, hp, ap, w in knockout:
+        for ht in codes.get((c, None if h is None else str(h)), [None]):
+            for at in codes.get((c, None if a is None else str(a)), [None]):
+                side = "home" if w is not None and w == h else ("away" if w is not None and w == a else None)
+                out.append((c, mid, stage, dur, h, a, w, ht, at, hs, as_, hp, ap, side))
+    return out
+
+
+def payload_type_anomalies(docs):
+    checks = [
+        ("matches", "matches", None, ["id", "homeTeam.id", "awayTeam.id"] + [f"score.{p}.{s}" for p in ("fullTime", "regularTime", "extraTime", "penalties") for s in ("home", "away")]),
+        ("matches", "matches", "referees", ["id"]),
+        ("standings", "standings", "table", ["position", "points", "goalsFor", "goalsAgainst", "goalDifference", "playedGames", "team.id"]),
+        ("teams", "teams", None, ["id"]),
+        ("teams", "teams", "squad", ["id"]),
+        ("scorers", "scorers", None, ["player.id", "team.id", "goals", "assists", "penalties"]),
+    ]
+    out = []
+    for endpoint, top, nested, leaves in checks:
+        for d in by_endpoint(docs, endpoint):
+            for e in arr(get(d["obj"], top)):
+                inner = arr(get(e, nested)) if nested else [e]
+                prefix = f"{top}.{nested}" if nested else top
+                for x in inner:
+                    for leaf in leaves:
+                        v = get(x, *leaf.split("."))
+                        if v is None or (isinstance(v, int) and not isinstance(v, bool)):
+                            continue
+                        out.append((d["path"], f"{prefix}.{leaf}", json.dumps(v, separators=(",", ":"), ensure_ascii=False)))
+    return out

@@ -116,3 +116,128 @@ def test_bracket_slots(spark, tables):
 
 def test_late_files(spark, tables):
     _check(spark, tables, "late_files", brute.late_files(tables["feed"]))
+
+
+def test_match_changes(spark, tables):
+    _check(spark, tables, "match_changes", brute.match_changes(tables["docs"]))
+
+
+def test_result_latency(spark, tables):
+    _check(spark, tables, "result_latency", brute.result_latency(tables["docs"]))
+
+
+def test_tally_revisions(spark, tables):
+    _check(spark, tables, "tally_revisions", brute.tally_revisions(tables["scorers"]))
+
+
+def test_daily_goal_deltas(spark, tables):
+    _check(spark, tables, "daily_goal_deltas", brute.daily_goal_deltas(tables["scorers"]))
+
+
+def test_head_to_head(spark, tables):
+    _check(spark, tables, "head_to_head", brute.head_to_head(tables["matches"]))
+
+
+def test_computed_group_tables(spark, tables):
+    _check(spark, tables, "computed_group_tables", brute.computed_group_tables(tables["docs"]))
+
+
+def test_standings_reconciliation(spark, tables):
+    computed = brute.computed_group_tables(tables["docs"])
+    _check(spark, tables, "standings_reconciliation", brute.standings_reconciliation(tables["standings"], computed))
+
+
+def test_referee_workload(spark, tables):
+    _check(spark, tables, "referee_workload", brute.referee_workload(tables["referees"]))
+
+
+def test_player_career_totals(spark, tables):
+    _check(spark, tables, "player_career_totals", brute.player_career_totals(tables["scorers"]))
+
+
+def test_cross_competition_top_scorers(spark, tables):
+    career = brute.player_career_totals(tables["scorers"])
+    _check(spark, tables, "cross_competition_top_scorers", brute.cross_competition_top_scorers(career))
+
+
+def test_snapshot_inventory(spark, tables):
+    _check(spark, tables, "snapshot_inventory", brute.snapshot_inventory(tables["feed"], tables["docs"]))
+
+
+def test_latest_snapshots(spark, tables):
+    _check(spark, tables, "latest_snapshots", brute.latest_snapshots(tables["docs"]))
+
+
+def test_pinned_snapshot_gaps(spark, tables):
+    _check(spark, tables, "pinned_snapshot_gaps", brute.pinned_snapshot_gaps(tables["docs"], tables["pins"]))
+
+
+def test_squad_additions_after_pin(spark, tables):
+    _check(spark, tables, "squad_additions_after_pin", brute.squad_additions_after_pin(tables["docs"], tables["pins"]))
+
+
+def test_incremental_load(spark, tables):
+    staged = brute.read(tables["folder"], "staged_keys")
+    _check(spark, tables, "incremental_load", brute.incremental_load(tables["docs"], staged))
+
+
+def test_oldest_scorer(spark, tables):
+    _check(spark, tables, "oldest_scorer", brute.oldest_scorer(tables["scorers"], tables["players"], tables["pins"]))
+
+
+def test_squad_age_extremes(spark, tables):
+    _check(spark, tables, "squad_age_extremes", brute.squad_age_extremes(tables["players"], tables["teams"], tables["pins"]))
+
+
+def test_assist_kpis(spark, tables):
+    _check(spark, tables, "assist_kpis", brute.assist_kpis(tables["scorers"]))
+
+
+def test_goals_race(spark, tables):
+    _check(spark, tables, "goals_race", brute.goals_race(tables["scorers"]))
+
+
+def test_standings_series_and_group_table(spark, tables):
+    series = brute.standings_series(tables["standings"], tables["teams"])
+    _check(spark, tables, "standings_series", series)
+    _check(spark, tables, "group_current_table", brute.group_current_table(series))
+
+
+def test_knockout_results(spark, tables):
+    _check(spark, tables, "knockout_results", brute.knockout_results(tables["knockout"], tables["teams"]))
+
+
+def test_payload_type_anomalies(spark, tables):
+    _check(spark, tables, "payload_type_anomalies", brute.payload_type_anomalies(tables["docs"]))
+
+
+def test_matches_as_of(spark, tables):
+    import datetime as dt
+
+    cutoff = dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
+    earlier = brute.documents([r for r in tables["feed"] if r["landed_at"] < cutoff])
+    _check(spark, tables, "matches_as_of", brute.fct_matches(earlier))
+
+
+def test_approximate_sketches_stay_within_their_bounds(spark, tables):
+    exact = {}
+    for d in brute.by_endpoint(tables["docs"], "scorers"):
+        for s in brute.arr(brute.get(d["obj"], "scorers")):
+            pid = brute.text(brute.get(s, "player", "id"))
+            if pid is not None:
+                exact.setdefault(d["competition_code"], set()).add(pid)
+    got = dict(rows_of(jobs.approx_distinct_scorers(spark, tables["folder"])))
+    assert set(got) == set(exact)
+    assert all(abs(got[c] - len(ids)) <= 0.05 * len(ids) for c, ids in exact.items())
+
+    totals = {}
+    for c, mid, stage, h, a, hs, as_ in tables["matches"]:
+        if hs is not None and as_ is not None:
+            totals.setdefault(c, []).append(hs + as_)
+    for c, n, median, p90 in rows_of(jobs.approx_goal_quantiles(spark, tables["folder"])):
+        values = sorted(totals[c])
+        assert n == len(values)
+        for q, got_value in ((0.5, median), (0.9, p90)):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
+            assert any(abs(r - target) <= 0.01 * n for r in ranks)
