@@ -171,7 +171,8 @@ def latest_match_elements(docs: DataFrame) -> DataFrame:
 
     The newest document wins even if its array is empty, which then yields nothing.
     """
-    latest = keep_latest(of_endpoint(docs, "matches"), BY)
+    # Only the parsed document travels with the pick; the raw text is not needed here.
+    latest = keep_latest(of_endpoint(docs, "matches").select("competition_code", "snap_shot_date", "doc"), BY)
     return elements(latest, "$.matches", "m", keep=("competition_code",))
 
 

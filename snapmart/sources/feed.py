@@ -7,9 +7,8 @@ is one valid JSON value.
 
 Scale: ``content`` is the only wide column. Jobs that need only names or times never read it
 (Parquet column pruning), and jobs that need a few endpoints filter on the path before the one
-shuffle that picks current copies. That shuffle hash-partitions by snapshot folder
-``(competition_code, snap_shot_date)``, so every later per-folder join or snapshot pick finds the
-documents already co-located and moves only small key tables.
+shuffle that picks current copies. That pick is a path-keyed aggregate that Spark combines
+map-side, so repeated uploads of one path never pile up in one task.
 """
 
 from __future__ import annotations
@@ -96,13 +95,12 @@ def endpoint_path_pattern(endpoints: Iterable[str]) -> str:
     return rf"^[^/]*/[^/]*/(?:wc_)?(?:{names})(?:[_/]|$)"
 
 
-def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, by_folder: bool = True) -> DataFrame:
+def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None) -> DataFrame:
     """One row per path: the copy with the greatest ``landed_at``, with its route.
 
     ``endpoints`` keeps only paths routed to those endpoints, decided from the path alone before
-    the shuffle. With ``by_folder`` the shuffle is keyed by snapshot folder, so the output is
-    hash-partitioned by ``(competition_code, snap_shot_date)``; a folder holds a handful of files,
-    so no task gets more than a folder's worth of any one competition.
+    the shuffle. The pick is an aggregate keyed by path, so Spark combines copies map-side before
+    shuffling: a path re-uploaded many times ships at most one copy per task, however hot it is.
     """
     rows = feed.select("path", "landed_at", "content")
     if endpoints is not None:
@@ -116,14 +114,9 @@ def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, by_f
         F.when(has_folder, F.get(head, 0)).alias("competition_code"),
         F.when(has_folder, F.get(head, 1)).alias("snap_shot_date"),
     )
-    if by_folder:
-        # Parsing, not bytes, is the cost after this shuffle, so keep the configured number of
-        # partitions rather than letting adaptive execution merge them by size.
-        n = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keyed = keyed.repartition(n, "competition_code", "snap_shot_date")
-    # The folder columns are functions of the path; they lead so the grouping reuses the folder
-    # partitioning. Copies of one path that landed at the same time are identical, so the greatest
-    # (landed_at, content) pair is the current copy without ambiguity.
+    # The folder columns are functions of the path and ride along as keys. Copies of one path that
+    # landed at the same time are identical, so the greatest (landed_at, content) pair is the
+    # current copy without ambiguity.
     current = keyed.groupBy("competition_code", "snap_shot_date", "path").agg(
         F.max(F.struct("landed_at", "content")).alias("copy")
     )
@@ -190,7 +183,7 @@ def quarantine_invalid_files(spark: SparkSession, feed: DataFrame) -> DataFrame:
     space), invalid_json. An earlier valid copy does not rescue a path.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    copies = current_copies(feed, endpoints=None, by_folder=False)
+    copies = current_copies(feed, endpoints=None)
     known = F.col("endpoint").isin(list(STAGED_ENDPOINTS))
     reason = (
         F.when(F.col("n_segments") < 3, F.lit("bad_path"))
