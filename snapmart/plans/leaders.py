@@ -318,3 +318,123 @@ def group_team_order(current: DataFrame) -> DataFrame:
         F.row_number().over(part.orderBy(F.col("goals_for").desc_nulls_last(), name)).alias("goals_for_rank"),
         F.row_number().over(part.orderBy(F.col("goal_difference").desc_nulls_last(), name)).alias("goal_difference_rank"),
     )
+
+
+# ---------------------------------------------------------------- the leaders stated in SQL
+#
+# DuckDB statements of the same answers, built on the model CTEs, as checks of the code above.
+
+_LATEST_SCORERS = """, latest_scorers AS (
+    SELECT * FROM fct_scorers s
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM fct_scorers t WHERE t.competition_code = s.competition_code)
+), latest_standings AS (
+    SELECT * FROM fct_standings s
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM fct_standings t WHERE t.competition_code = s.competition_code)
+), named_matches AS (
+    SELECT m.*, h.team_name AS home_name, a.team_name AS away_name
+    FROM fct_matches m
+    JOIN dim_teams h ON h.competition_code = m.competition_code AND h.team_id = CAST(m.home_id AS VARCHAR)
+    JOIN dim_teams a ON a.competition_code = m.competition_code AND a.team_id = CAST(m.away_id AS VARCHAR)
+)
+"""
+
+
+def _leaders_sql(models_sql: str) -> dict[str, str]:
+    base = models_sql + _LATEST_SCORERS
+    return {
+        "penalty_leaders": base + """
+SELECT competition_code, player_name, penalties FROM latest_scorers l
+WHERE penalties = (SELECT max(penalties) FROM latest_scorers m WHERE m.competition_code = l.competition_code)
+""",
+        "worst_team": base + """
+SELECT competition_code, team_name, points, goal_difference
+FROM latest_standings JOIN dim_teams USING (competition_code, team_id)
+QUALIFY row_number() OVER (PARTITION BY competition_code
+    ORDER BY points ASC NULLS LAST, goal_difference ASC NULLS LAST, team_name ASC NULLS LAST) = 1
+""",
+        "top_scoring_teams": base + """
+, credits AS (
+    SELECT competition_code, home_id AS team_id, home_score AS goals FROM fct_matches
+    UNION ALL SELECT competition_code, away_id, away_score FROM fct_matches
+), totals AS (
+    SELECT competition_code, team_id, CAST(sum(goals) AS BIGINT) AS goals_for FROM credits GROUP BY ALL
+), best AS (SELECT competition_code, max(goals_for) AS m FROM totals GROUP BY ALL)
+SELECT t.competition_code, d.team_name, t.goals_for
+FROM totals t
+JOIN best b ON b.competition_code = t.competition_code AND t.goals_for = b.m
+JOIN dim_teams d ON d.competition_code = t.competition_code AND d.team_id = CAST(t.team_id AS VARCHAR)
+""",
+        "most_clean_sheets": base + """
+, sheets AS (
+    SELECT competition_code, home_id AS team_id FROM fct_matches WHERE away_score = 0
+    UNION ALL SELECT competition_code, away_id FROM fct_matches WHERE home_score = 0
+), counts AS (SELECT competition_code, team_id, count(*) AS clean_sheets FROM sheets GROUP BY ALL),
+best AS (SELECT competition_code, max(clean_sheets) AS m FROM counts GROUP BY ALL)
+SELECT c.competition_code, d.team_name, c.clean_sheets
+FROM counts c
+JOIN best b ON b.competition_code = c.competition_code AND c.clean_sheets = b.m
+JOIN dim_teams d ON d.competition_code = c.competition_code AND d.team_id = CAST(c.team_id AS VARCHAR)
+""",
+        "highest_scoring_match": base + """
+SELECT competition_code, home_name, away_name, home_score, away_score, home_score + away_score AS total_goals
+FROM named_matches
+QUALIFY row_number() OVER (PARTITION BY competition_code
+    ORDER BY home_score + away_score DESC NULLS FIRST, match_id ASC NULLS LAST,
+             home_name ASC NULLS LAST, away_name ASC NULLS LAST) = 1
+""",
+        "biggest_margin": base + """
+SELECT competition_code, home_name, away_name, home_score, away_score, abs(home_score - away_score) AS margin
+FROM named_matches
+QUALIFY row_number() OVER (PARTITION BY competition_code
+    ORDER BY abs(home_score - away_score) DESC NULLS FIRST, match_id ASC NULLS LAST,
+             home_name ASC NULLS LAST, away_name ASC NULLS LAST) = 1
+""",
+        "referee_goal_average": base + """
+, pairs AS (
+    SELECT r.competition_code, r.referee_name, m.home_score + m.away_score AS total
+    FROM fct_match_referees r JOIN fct_matches m USING (competition_code, match_id)
+), per_name AS (
+    SELECT competition_code, referee_name, count(*) AS matches, avg(total) AS avg_goals
+    FROM pairs GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT * FROM per_name
+QUALIFY row_number() OVER (PARTITION BY competition_code ORDER BY avg_goals DESC NULLS FIRST, referee_name ASC NULLS LAST) = 1
+""",
+        "scoring_kpis": base + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY competition_code ORDER BY goals DESC NULLS LAST, player_name ASC NULLS LAST) AS rn
+    FROM latest_scorers
+)
+SELECT competition_code,
+       max(CASE WHEN rn = 1 THEN player_name END) AS top_player,
+       max(CASE WHEN rn = 1 THEN goals END) AS top_goals,
+       CAST(sum(goals) AS BIGINT) AS total_goals,
+       count(DISTINCT player_name) AS players
+FROM ranked GROUP BY competition_code
+""",
+        "assist_kpis": base + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY competition_code ORDER BY assists DESC NULLS LAST, player_name ASC NULLS LAST) AS rn
+    FROM latest_scorers
+)
+SELECT competition_code,
+       max(CASE WHEN rn = 1 THEN player_name END) AS top_player,
+       max(CASE WHEN rn = 1 THEN assists END) AS top_assists,
+       CAST(sum(assists) AS BIGINT) AS total_assists,
+       count(*) FILTER (WHERE assists > 0) AS players
+FROM ranked GROUP BY competition_code
+""",
+        "knockout_results": base + """
+SELECT k.competition_code, k.match_id, k.stage, k.duration, k.home_id, k.away_id, k.winner_id,
+       h.team_tla AS home_tla, a.team_tla AS away_tla, k.home_score, k.away_score, k.home_penalties, k.away_penalties,
+       CASE WHEN k.winner_id = k.home_id THEN 'home' WHEN k.winner_id = k.away_id THEN 'away' END AS winner
+FROM fct_knockout k
+LEFT JOIN dim_teams h ON h.competition_code = k.competition_code AND h.team_id = CAST(k.home_id AS VARCHAR)
+LEFT JOIN dim_teams a ON a.competition_code = k.competition_code AND a.team_id = CAST(k.away_id AS VARCHAR)
+""",
+        "team_history": base + """
+SELECT s.competition_code, d.team_name, s.snapshot_date, s.points, s.played, s.position
+FROM fct_standings s JOIN dim_teams d USING (competition_code, team_id)
+WHERE contains(d.team_name, 'ar')
+""",
+    }

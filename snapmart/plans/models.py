@@ -295,9 +295,10 @@ __all__ = [
 # ---------------------------------------------------------------- the models stated in SQL
 #
 # The same rules written as DuckDB SQL over the landed-files and pins tables, as an independent
-# check of the DataFrame code above: a different JSON parser and a different engine.
+# check of the DataFrame code above: a different JSON parser and a different engine. MODELS_SQL
+# defines every model as a named CTE, so checks of later queries can build on them.
 
-DOCUMENTS_SQL = """
+MODELS_SQL = """
 WITH current_copies AS (
     SELECT path, arg_max(content, landed_at) AS content FROM feed_files GROUP BY path
 ), routed AS (
@@ -321,80 +322,66 @@ WITH current_copies AS (
 ), pinned AS (
     SELECT d.* FROM documents d
     JOIN competition_pins p ON d.competition_code = p.competition_code AND d.snap_shot_date = p.pinned_snapshot
-)
-"""
-
-FCT_MATCHES_SQL = DOCUMENTS_SQL + """
-SELECT competition_code,
-       TRY_CAST(m->>'$.id' AS INTEGER) AS match_id,
-       m->>'$.stage' AS stage,
-       TRY_CAST(m->>'$.homeTeam.id' AS INTEGER) AS home_id,
-       TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) AS away_id,
-       coalesce(TRY_CAST(m->>'$.score.regularTime.home' AS INTEGER)
-                  + coalesce(TRY_CAST(m->>'$.score.extraTime.home' AS INTEGER), 0),
-                TRY_CAST(m->>'$.score.fullTime.home' AS INTEGER)) AS home_score,
-       coalesce(TRY_CAST(m->>'$.score.regularTime.away' AS INTEGER)
-                  + coalesce(TRY_CAST(m->>'$.score.extraTime.away' AS INTEGER), 0),
-                TRY_CAST(m->>'$.score.fullTime.away' AS INTEGER)) AS away_score
-FROM match_elements
-WHERE m->>'$.status' = 'FINISHED'
-"""
-
-FCT_KNOCKOUT_SQL = DOCUMENTS_SQL + """
-SELECT competition_code,
-       TRY_CAST(m->>'$.id' AS INTEGER) AS match_id,
-       m->>'$.stage' AS stage,
-       m->>'$.score.duration' AS duration,
-       TRY_CAST(m->>'$.homeTeam.id' AS INTEGER) AS home_id,
-       TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) AS away_id,
-       TRY_CAST(m->>'$.score.regularTime.home' AS INTEGER)
-         + coalesce(TRY_CAST(m->>'$.score.extraTime.home' AS INTEGER), 0) AS home_score,
-       TRY_CAST(m->>'$.score.regularTime.away' AS INTEGER)
-         + coalesce(TRY_CAST(m->>'$.score.extraTime.away' AS INTEGER), 0) AS away_score,
-       TRY_CAST(m->>'$.score.penalties.home' AS INTEGER) AS home_penalties,
-       TRY_CAST(m->>'$.score.penalties.away' AS INTEGER) AS away_penalties,
-       CASE m->>'$.score.winner'
-            WHEN 'HOME_TEAM' THEN TRY_CAST(m->>'$.homeTeam.id' AS INTEGER)
-            WHEN 'AWAY_TEAM' THEN TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) END AS winner_id
-FROM match_elements
-WHERE m->>'$.stage' <> 'GROUP_STAGE'
-"""
-
-FCT_MATCH_REFEREES_SQL = DOCUMENTS_SQL + """
-, officials AS (
+), fct_matches AS (
+    SELECT competition_code,
+           TRY_CAST(m->>'$.id' AS INTEGER) AS match_id,
+           m->>'$.stage' AS stage,
+           TRY_CAST(m->>'$.homeTeam.id' AS INTEGER) AS home_id,
+           TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) AS away_id,
+           coalesce(TRY_CAST(m->>'$.score.regularTime.home' AS INTEGER)
+                      + coalesce(TRY_CAST(m->>'$.score.extraTime.home' AS INTEGER), 0),
+                    TRY_CAST(m->>'$.score.fullTime.home' AS INTEGER)) AS home_score,
+           coalesce(TRY_CAST(m->>'$.score.regularTime.away' AS INTEGER)
+                      + coalesce(TRY_CAST(m->>'$.score.extraTime.away' AS INTEGER), 0),
+                    TRY_CAST(m->>'$.score.fullTime.away' AS INTEGER)) AS away_score
+    FROM match_elements
+    WHERE m->>'$.status' = 'FINISHED'
+), fct_knockout AS (
+    SELECT competition_code,
+           TRY_CAST(m->>'$.id' AS INTEGER) AS match_id,
+           m->>'$.stage' AS stage,
+           m->>'$.score.duration' AS duration,
+           TRY_CAST(m->>'$.homeTeam.id' AS INTEGER) AS home_id,
+           TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) AS away_id,
+           TRY_CAST(m->>'$.score.regularTime.home' AS INTEGER)
+             + coalesce(TRY_CAST(m->>'$.score.extraTime.home' AS INTEGER), 0) AS home_score,
+           TRY_CAST(m->>'$.score.regularTime.away' AS INTEGER)
+             + coalesce(TRY_CAST(m->>'$.score.extraTime.away' AS INTEGER), 0) AS away_score,
+           TRY_CAST(m->>'$.score.penalties.home' AS INTEGER) AS home_penalties,
+           TRY_CAST(m->>'$.score.penalties.away' AS INTEGER) AS away_penalties,
+           CASE m->>'$.score.winner'
+                WHEN 'HOME_TEAM' THEN TRY_CAST(m->>'$.homeTeam.id' AS INTEGER)
+                WHEN 'AWAY_TEAM' THEN TRY_CAST(m->>'$.awayTeam.id' AS INTEGER) END AS winner_id
+    FROM match_elements
+    WHERE m->>'$.stage' <> 'GROUP_STAGE'
+), match_officials AS (
     SELECT competition_code, TRY_CAST(m->>'$.id' AS INTEGER) AS match_id,
            unnest(json_extract(m, '$.referees[*]')) AS r
     FROM match_elements WHERE m->>'$.status' = 'FINISHED'
-)
-SELECT competition_code, match_id, TRY_CAST(r->>'$.id' AS INTEGER) AS referee_id, r->>'$.name' AS referee_name
-FROM officials
-"""
-
-FCT_SCORERS_SQL = DOCUMENTS_SQL + """
-, elements AS (
+), fct_match_referees AS (
+    SELECT competition_code, match_id, TRY_CAST(r->>'$.id' AS INTEGER) AS referee_id, r->>'$.name' AS referee_name
+    FROM match_officials
+), scorer_elements AS (
     SELECT competition_code, snap_shot_date AS snapshot_date, unnest(json_extract(raw, '$.scorers[*]')) AS s
     FROM documents WHERE endpoint = 'scorers'
-), candidates AS (
+), scorer_candidates AS (
     SELECT competition_code, snapshot_date,
            s->>'$.player.id' AS player_id, s->>'$.player.name' AS player_name, s->>'$.team.id' AS team_id,
            TRY_CAST(s->>'$.goals' AS INTEGER) AS goals,
            coalesce(TRY_CAST(s->>'$.assists' AS INTEGER), 0) AS assists,
            coalesce(TRY_CAST(s->>'$.penalties' AS INTEGER), 0) AS penalties
-    FROM elements
-), last_of_day AS (
-    SELECT competition_code, max(snapshot_date) AS snapshot_date
-    FROM candidates GROUP BY competition_code, split_part(snapshot_date, '_', 1)
-)
-SELECT c.* FROM candidates c JOIN last_of_day l USING (competition_code, snapshot_date)
-"""
-
-FCT_STANDINGS_SQL = DOCUMENTS_SQL + """
-, entries AS (
+    FROM scorer_elements
+), fct_scorers AS (
+    SELECT c.* FROM scorer_candidates c
+    JOIN (SELECT competition_code, max(snapshot_date) AS snapshot_date
+          FROM scorer_candidates GROUP BY competition_code, split_part(snapshot_date, '_', 1)) l
+      USING (competition_code, snapshot_date)
+), standings_entries AS (
     SELECT competition_code, snap_shot_date AS snapshot_date, unnest(json_extract(raw, '$.standings[*]')) AS g
     FROM documents WHERE endpoint = 'standings'
-), table_rows AS (
-    SELECT competition_code, snapshot_date, unnest(json_extract(g, '$.table[*]')) AS r FROM entries
-), candidates AS (
+), standings_table_rows AS (
+    SELECT competition_code, snapshot_date, unnest(json_extract(g, '$.table[*]')) AS r FROM standings_entries
+), standings_candidates AS (
     SELECT competition_code, snapshot_date, r->>'$.team.id' AS team_id,
            TRY_CAST(r->>'$.position' AS INTEGER) AS position,
            TRY_CAST(r->>'$.points' AS INTEGER) AS points,
@@ -402,35 +389,37 @@ FCT_STANDINGS_SQL = DOCUMENTS_SQL + """
            TRY_CAST(r->>'$.goalsAgainst' AS INTEGER) AS goals_against,
            TRY_CAST(r->>'$.goalDifference' AS INTEGER) AS goal_difference,
            TRY_CAST(r->>'$.playedGames' AS INTEGER) AS played
-    FROM table_rows
-), last_of_day AS (
-    SELECT competition_code, max(snapshot_date) AS snapshot_date
-    FROM candidates GROUP BY competition_code, split_part(snapshot_date, '_', 1)
-)
-SELECT c.* FROM candidates c JOIN last_of_day l USING (competition_code, snapshot_date)
-"""
-
-DIM_TEAMS_SQL = DOCUMENTS_SQL + """
-, teams AS (
+    FROM standings_table_rows
+), fct_standings AS (
+    SELECT c.* FROM standings_candidates c
+    JOIN (SELECT competition_code, max(snapshot_date) AS snapshot_date
+          FROM standings_candidates GROUP BY competition_code, split_part(snapshot_date, '_', 1)) l
+      USING (competition_code, snapshot_date)
+), pinned_teams AS (
     SELECT competition_code, unnest(json_extract(raw, '$.teams[*]')) AS t FROM pinned WHERE endpoint = 'teams'
-), entries AS (
+), pinned_entries AS (
     SELECT competition_code, unnest(json_extract(raw, '$.standings[*]')) AS g FROM pinned WHERE endpoint = 'standings'
-), table_rows AS (
-    SELECT competition_code, g->>'$.group' AS group_name, unnest(json_extract(g, '$.table[*]')) AS r FROM entries
+), pinned_table_rows AS (
+    SELECT competition_code, g->>'$.group' AS group_name, unnest(json_extract(g, '$.table[*]')) AS r FROM pinned_entries
+), dim_teams AS (
+    SELECT t.competition_code, t->>'$.id' AS team_id, t->>'$.name' AS team_name, t->>'$.tla' AS team_tla,
+           t->>'$.crest' AS team_crest, t->>'$.coach.name' AS coach_name,
+           t->>'$.coach.nationality' AS coach_nationality, r.group_name
+    FROM pinned_teams t JOIN pinned_table_rows r
+      ON t.competition_code = r.competition_code AND t->>'$.id' = r->>'$.team.id'
+), squad_members AS (
+    SELECT competition_code, t->>'$.id' AS team_id, unnest(json_extract(t, '$.squad[*]')) AS p FROM pinned_teams
+), dim_players AS (
+    SELECT competition_code, p->>'$.id' AS player_id, p->>'$.name' AS player_name, p->>'$.position' AS position,
+           p->>'$.dateOfBirth' AS date_of_birth, team_id
+    FROM squad_members
 )
-SELECT t.competition_code, t->>'$.id' AS team_id, t->>'$.name' AS team_name, t->>'$.tla' AS team_tla,
-       t->>'$.crest' AS team_crest, t->>'$.coach.name' AS coach_name, t->>'$.coach.nationality' AS coach_nationality,
-       r.group_name
-FROM teams t JOIN table_rows r ON t.competition_code = r.competition_code AND t->>'$.id' = r->>'$.team.id'
 """
 
-DIM_PLAYERS_SQL = DOCUMENTS_SQL + """
-, teams AS (
-    SELECT competition_code, unnest(json_extract(raw, '$.teams[*]')) AS t FROM pinned WHERE endpoint = 'teams'
-), members AS (
-    SELECT competition_code, t->>'$.id' AS team_id, unnest(json_extract(t, '$.squad[*]')) AS p FROM teams
-)
-SELECT competition_code, p->>'$.id' AS player_id, p->>'$.name' AS player_name, p->>'$.position' AS position,
-       p->>'$.dateOfBirth' AS date_of_birth, team_id
-FROM members
-"""
+FCT_MATCHES_SQL = MODELS_SQL + "SELECT * FROM fct_matches"
+FCT_KNOCKOUT_SQL = MODELS_SQL + "SELECT * FROM fct_knockout"
+FCT_MATCH_REFEREES_SQL = MODELS_SQL + "SELECT * FROM fct_match_referees"
+FCT_SCORERS_SQL = MODELS_SQL + "SELECT * FROM fct_scorers"
+FCT_STANDINGS_SQL = MODELS_SQL + "SELECT * FROM fct_standings"
+DIM_TEAMS_SQL = MODELS_SQL + "SELECT * FROM dim_teams"
+DIM_PLAYERS_SQL = MODELS_SQL + "SELECT * FROM dim_players"

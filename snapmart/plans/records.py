@@ -197,3 +197,53 @@ def approx_goal_quantiles(fct_matches: DataFrame, accuracy: int = 10_000) -> Dat
         F.percentile_approx("goals", 0.5, accuracy).cast("int").alias("median_goals"),
         F.percentile_approx("goals", 0.9, accuracy).cast("int").alias("p90_goals"),
     )
+
+
+# ---------------------------------------------------------------- the records stated in SQL
+#
+# DuckDB statements of the same answers, built on the model CTEs, as checks of the code above.
+
+_COMPLETE = "home_id IS NOT NULL AND away_id IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL"
+
+
+def _records_sql(models_sql: str) -> dict[str, str]:
+    return {
+        "team_match_records": models_sql + f"""
+, sides AS (
+    SELECT competition_code, home_id AS team_id, home_score AS f, away_score AS a FROM fct_matches WHERE {_COMPLETE}
+    UNION ALL
+    SELECT competition_code, away_id, away_score, home_score FROM fct_matches WHERE {_COMPLETE}
+)
+SELECT competition_code, team_id, count(*) AS played,
+       count(*) FILTER (WHERE f > a) AS won, count(*) FILTER (WHERE f = a) AS drawn, count(*) FILTER (WHERE f < a) AS lost,
+       CAST(sum(f) AS BIGINT) AS goals_for, CAST(sum(a) AS BIGINT) AS goals_against
+FROM sides GROUP BY ALL
+""",
+        "head_to_head": models_sql + f"""
+, pairs AS (
+    SELECT competition_code, least(home_id, away_id) AS team_a, greatest(home_id, away_id) AS team_b,
+           CASE WHEN home_id < away_id THEN home_score ELSE away_score END AS ga,
+           CASE WHEN home_id < away_id THEN away_score ELSE home_score END AS gb
+    FROM fct_matches WHERE {_COMPLETE} AND home_id <> away_id
+)
+SELECT team_a, team_b, count(*) AS matches,
+       count(*) FILTER (WHERE ga > gb) AS team_a_wins, count(*) FILTER (WHERE ga < gb) AS team_b_wins,
+       count(*) FILTER (WHERE ga = gb) AS draws,
+       CAST(sum(ga) AS BIGINT) AS team_a_goals, CAST(sum(gb) AS BIGINT) AS team_b_goals,
+       count(DISTINCT competition_code) AS competitions
+FROM pairs GROUP BY ALL
+""",
+        "referee_workload": models_sql + """
+, worked AS (SELECT DISTINCT referee_id, competition_code, match_id FROM fct_match_referees WHERE referee_id IS NOT NULL)
+SELECT referee_id, count(*) AS matches, count(DISTINCT competition_code) AS competitions FROM worked GROUP BY ALL
+""",
+        "player_career_totals": models_sql + """
+, latest AS (
+    SELECT * FROM fct_scorers s
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM fct_scorers t WHERE t.competition_code = s.competition_code)
+)
+SELECT player_id, min(player_name) AS player_name, count(DISTINCT competition_code) AS competitions,
+       CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(assists) AS BIGINT) AS assists, CAST(sum(penalties) AS BIGINT) AS penalties
+FROM latest GROUP BY player_id
+""",
+    }

@@ -6,24 +6,10 @@ import duckdb
 import pytest
 
 from snapmart import jobs
-from snapmart.plans import models
-from snapmart.plans.quality import DUPLICATE_FILES_SQL, LATE_FILES_SQL
-from snapmart.sources.feed import LIST_SNAPSHOTS_SQL, ROUTE_ENDPOINT_SQL
+from snapmart.plans.sql_checks import statements
 from tests.helpers import data_root, rows_of, same_rows
 
-CHECKS = {
-    "list_snapshots": LIST_SNAPSHOTS_SQL,
-    "route_endpoint": ROUTE_ENDPOINT_SQL,
-    "duplicate_files": DUPLICATE_FILES_SQL,
-    "late_files": LATE_FILES_SQL,
-    "fct_matches": models.FCT_MATCHES_SQL,
-    "fct_knockout": models.FCT_KNOCKOUT_SQL,
-    "fct_match_referees": models.FCT_MATCH_REFEREES_SQL,
-    "fct_scorers": models.FCT_SCORERS_SQL,
-    "fct_standings": models.FCT_STANDINGS_SQL,
-    "dim_teams": models.DIM_TEAMS_SQL,
-    "dim_players": models.DIM_PLAYERS_SQL,
-}
+CHECKS = statements()
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
