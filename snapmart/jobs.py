@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.functions.expressions import STAGED_ENDPOINTS
 from snapmart.operators import bracket
@@ -40,17 +41,28 @@ class Warehouse:
     def docs(self) -> DataFrame:
         return feed_source.documents(self.spark, self.feed, self.endpoints)
 
+    @cached_property
+    def pinned_docs(self) -> DataFrame:
+        """Teams and standings documents of each competition's pinned snapshot only.
+
+        The pins table has one row per competition; the folder filter runs on the raw rows, so
+        only pinned files are deduplicated and parsed.
+        """
+        folders = self.pins.select("competition_code", F.col("pinned_snapshot").alias("snap_shot_date"))
+        wanted = [e for e in ("teams", "standings") if e in self.endpoints]
+        return feed_source.documents(self.spark, self.feed, wanted, folders=folders)
+
     @cached_property
     def match_elements(self) -> DataFrame:
         return models.latest_match_elements(self.docs)
 
     @cached_property
     def dim_teams(self) -> DataFrame:
-        return models.dim_teams(self.docs, self.pins)
+        return models.dim_teams(self.pinned_docs, self.pins)
 
     @cached_property
     def dim_players(self) -> DataFrame:
-        return models.dim_players(self.docs, self.pins)
+        return models.dim_players(self.pinned_docs, self.pins)
 
     @cached_property
     def fct_standings(self) -> DataFrame:
@@ -180,7 +192,7 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pinned_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "teams", "standings")
-    return quality.pinned_snapshot_gaps(wh.docs, wh.pins)
+    return quality.pinned_snapshot_gaps(wh.pinned_docs, wh.pins)
 
 
 def squad_additions_after_pin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +245,6 @@ DEFAULT_CUTOFF = dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
 
 def matches_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """fct_matches as it stood at ``cutoff``: only files landed before it are considered."""
-    from pyspark.sql import functions as F
-
     landed = feed_source.read_feed(spark, data_dir).where(F.col("landed_at") < F.lit(cutoff))
     return Warehouse(spark, data_dir, ("matches",), feed=landed).fct_matches
 
@@ -420,15 +430,20 @@ def fact_answers(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def shared(wh: Warehouse) -> Warehouse:
-    """Parse the documents once for a job with many answers: checkpoint them to the shared folder.
+    """Parse the documents once for a job with many answers: checkpoint them to the shared folder,
+    then the models built from them.
 
-    The checkpoint also cuts the lineage, so a lost executor recomputes from the checkpoint and
-    not from the lake.
+    The checkpoints also cut the lineage, so a lost executor recomputes from a checkpoint and not
+    from the lake.
     """
     from snapmart.session import work_root
 
     work_root(wh.spark)
     wh.docs = wh.docs.checkpoint(eager=True)
+    # Each model feeds several answers; as checkpoints they are small leaves, which also keeps
+    # the plans of the answers small.
+    for name in ("match_elements", "dim_teams", "dim_players", "fct_standings", "fct_scorers"):
+        setattr(wh, name, getattr(wh, name).checkpoint(eager=True))
     return wh
 
 

@@ -95,12 +95,14 @@ def endpoint_path_pattern(endpoints: Iterable[str]) -> str:
     return rf"^[^/]*/[^/]*/(?:wc_)?(?:{names})(?:[_/]|$)"
 
 
-def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None) -> DataFrame:
+def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, folders: DataFrame | None = None) -> DataFrame:
     """One row per path: the copy with the greatest ``landed_at``, with its route.
 
-    ``endpoints`` keeps only paths routed to those endpoints, decided from the path alone before
-    the shuffle. The pick is an aggregate keyed by path, so Spark combines copies map-side before
-    shuffling: a path re-uploaded many times ships at most one copy per task, however hot it is.
+    ``endpoints`` keeps only paths routed to those endpoints, and ``folders``, a table of
+    ``(competition_code, snap_shot_date)``, only paths in those snapshot folders; both are decided
+    from the path alone, before the shuffle and before any parsing. The pick is an aggregate keyed
+    by path, so Spark combines copies map-side before shuffling: a path re-uploaded many times
+    ships at most one copy per task, however hot it is.
     """
     rows = feed.select("path", "landed_at", "content")
     if endpoints is not None:
@@ -114,6 +116,8 @@ def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None) -> D
         F.when(has_folder, F.get(head, 0)).alias("competition_code"),
         F.when(has_folder, F.get(head, 1)).alias("snap_shot_date"),
     )
+    if folders is not None:
+        keyed = keyed.join(folders.select("competition_code", "snap_shot_date"), ["competition_code", "snap_shot_date"], "left_semi")
     # The folder columns are functions of the path and ride along as keys. Copies of one path that
     # landed at the same time are identical, so the greatest (landed_at, content) pair is the
     # current copy without ambiguity.
@@ -156,15 +160,17 @@ def documents(
     feed: DataFrame,
     endpoints: Iterable[str] = STAGED_ENDPOINTS,
     with_doc: bool = True,
+    folders: DataFrame | None = None,
 ) -> DataFrame:
     """The documents: current, valid copies of the staged endpoints.
 
     Columns: path, competition_code, snap_shot_date, endpoint, raw, landed_at and, with
     ``with_doc``, ``doc``, the parsed variant each model reads from. Parsed once, here.
+    ``folders`` optionally restricts them to some snapshot folders (see ``current_copies``).
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wanted = [e for e in endpoints if e in STAGED_ENDPOINTS]
-    docs = validated(current_copies(feed, wanted)).where(F.col("doc").isNotNull())
+    docs = validated(current_copies(feed, wanted, folders)).where(F.col("doc").isNotNull())
     cols = [*DOCUMENT_COLUMNS[:-1], F.col("content").alias("raw"), "landed_at"]
     if with_doc:
         cols.append("doc")
