@@ -850,3 +850,130 @@ def payload_type_anomalies(docs):
                             continue
                         out.append((d["path"], f"{prefix}.{leaf}", json.dumps(v, separators=(",", ":"), ensure_ascii=False)))
     return out
+
+
+def goals_series(scorers):
+    return [(r[0], key_time(r[1]).replace(tzinfo=None), r[3], r[5]) for r in scorers]
+
+
+def assists_race(scorers, k=5):
+    series = [(r[0], key_time(r[1]).replace(tzinfo=None), r[3], r[6]) for r in scorers]
+    out = []
+    for c in {r[0] for r in series}:
+        peaks = {}
+        for _, _, name, value in (r for r in series if r[0] == c):
+            if name is not None:
+                peaks[name] = max(peaks.get(name, value), value)
+        order = sorted(peaks, key=lambda n: (-peaks[n], n))[:k]
+        rank = {n: i + 1 for i, n in enumerate(order)}
+        out += [(c, ts, name, value, rank[name]) for cc, ts, name, value in series if cc == c and name in rank]
+    return out
+
+
+def group_team_order(current):
+    out = []
+    groups = defaultdict(list)
+    for r in current:
+        groups[(r[0], r[1])].append(r)
+    for (c, g), rows in groups.items():
+        def ranks(key):
+            ordered = sorted(range(len(rows)), key=key)
+            return {i: n + 1 for n, i in enumerate(ordered)}
+        def name(i):
+            return (rows[i][2] is None, rows[i][2] or "")
+
+        pos = ranks(lambda i: (rows[i][6] is None, rows[i][6] or 0, name(i)))
+        gf = ranks(lambda i: (rows[i][4] is None, -(rows[i][4] or 0), name(i)))
+        gd = ranks(lambda i: (rows[i][5] is None, -(rows[i][5] or 0), name(i)))
+        out += [(c, g, rows[i][2], pos[i], gf[i], gd[i]) for i in range(len(rows))]
+    return out
+
+
+STAGES = ["LAST_32", "LAST_16", "QUARTER_FINALS", "SEMI_FINALS", "FINAL"]
+
+
+def knockout_progression(knockout):
+    best, champ = {}, set()
+    for c, mid, stage, dur, h, a, hs, as_, hp, ap, w in knockout:
+        if stage not in STAGES:
+            continue
+        r = STAGES.index(stage)
+        for t in (h, a):
+            if t is not None:
+                best[(c, t)] = max(best.get((c, t), r), r)
+        if stage == "FINAL" and w is not None:
+            champ.add((c, w))
+    return [(c, t, STAGES[r], (c, t) in champ) for (c, t), r in best.items()]
+
+
+def _null_first(values):
+    return tuple((v is not None, v if v is not None else 0) for v in values)
+
+
+def bracket_outcomes(slots, results):
+    first = {}
+    for r in results:
+        key = (r[0], r[1])
+        fields = (r[7], r[8], r[9], r[10], r[13], r[3], r[11], r[12])
+        if key not in first or _null_first(fields) < _null_first(first[key]):
+            first[key] = fields
+    out = []
+    for c, rnd, _, slot, mid in slots:
+        row = first.get((c, mid)) if mid is not None else None
+        for side, other, code_i, score_i in (("home", "away", 0, 2), ("away", "home", 1, 3)):
+            if mid is None or row is None:
+                out.append((c, rnd, slot, side, "TBD", None, "eliminated", None))
+                continue
+            code, winner, duration = row[code_i], row[4], row[5]
+            state = "winner" if winner == side else ("eliminated" if winner == other or code is None else "neutral")
+            note = None
+            if winner == side:
+                if duration == "EXTRA_TIME":
+                    note = "(OT)"
+                elif duration == "PENALTY_SHOOTOUT" and row[6] is not None and row[7] is not None:
+                    note = f"(pens {row[6]}-{row[7]})"
+            out.append((c, rnd, slot, side, code if code is not None else "TBD", row[score_i], state, note))
+    return out
+
+
+def fact_summary(scorers, standings, teams, players, matches, referees, pins):
+    out = []
+    pens = defaultdict(list)
+    for c, name, p in penalty_leaders(scorers):
+        pens[c].append((name, p))
+    for c, rows in pens.items():
+        m = max(p for _, p in rows)
+        names = ", ".join(sorted(n for n, _ in rows if n is not None))
+        if m == 1:
+            out.append((c, "Penalty Leaders", f"{len(rows)} players", "1 penalty each"))
+        else:
+            out.append((c, "Penalty Merchant", names, f"{m} penalties"))
+    for c, name, pts, gd in worst_team(standings, teams):
+        if None not in (name, pts, gd):
+            out.append((c, "Worst Team", name, f"{pts} pts, {gd} GD"))
+
+    def tied(rows, fact, unit):
+        per = defaultdict(list)
+        for c, name, v in rows:
+            per[c].append((name, v))
+        for c, items in per.items():
+            v = max(x for _, x in items)
+            out.append((c, fact, ", ".join(sorted(n for n, _ in items if n is not None)), f"{v} {unit}"))
+
+    tied(top_scoring_teams(matches, teams), "Most Goals", "goals")
+    for c, name, dob, age_ in oldest_scorer(scorers, players, pins):
+        if name is not None and age_ is not None:
+            out.append((c, "Oldest Scorer", name, f"{age_} years old"))
+    for c, name, avg, kind in squad_age_extremes(players, teams, pins):
+        if name is not None and avg is not None:
+            out.append((c, "Oldest Squad" if kind == "oldest" else "Youngest Squad", name, f"{avg:.1f} avg age"))
+    for fact, rows, unit in (("Highest-Scoring Match", highest_scoring_match(matches, teams), "goals"),
+                             ("Biggest Margin", biggest_margin(matches, teams), "goal margin")):
+        for c, hn, an, hs, as_, v in rows:
+            if None not in (hn, an, hs, as_, v):
+                out.append((c, fact, f"{hn} {hs}-{as_} {an}", f"{v} {unit}"))
+    tied(most_clean_sheets(matches, teams), "Most Clean Sheets", "clean sheets")
+    for c, name, n, avg in referee_goal_average(referees, matches):
+        if name is not None and avg is not None:
+            out.append((c, "Goals Follow This Ref", name, f"{avg:.1f} avg over {n} games"))
+    return out

@@ -241,3 +241,34 @@ def test_approximate_sketches_stay_within_their_bounds(spark, tables):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
             assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_goals_series(spark, tables):
+    _check(spark, tables, "goals_series", brute.goals_series(tables["scorers"]))
+
+
+def test_assists_race(spark, tables):
+    _check(spark, tables, "assists_race", brute.assists_race(tables["scorers"]))
+
+
+def test_group_lists_series_and_order(spark, tables):
+    series = brute.standings_series(tables["standings"], tables["teams"])
+    _check(spark, tables, "group_list", sorted({(r[0], r[7]) for r in series if r[7] is not None}))
+    _check(spark, tables, "group_series", [(r[0], r[1], r[6], r[2]) for r in series if r[7] == "Group A"])
+    _check(spark, tables, "group_team_order", brute.group_team_order(brute.group_current_table(series)))
+
+
+def test_knockout_progression(spark, tables):
+    _check(spark, tables, "knockout_progression", brute.knockout_progression(tables["knockout"]))
+
+
+def test_bracket_outcomes(spark, tables):
+    slots = brute.bracket_slots(tables["knockout"])
+    results = brute.knockout_results(tables["knockout"], tables["teams"])
+    _check(spark, tables, "bracket_outcomes", brute.bracket_outcomes(slots, results))
+
+
+def test_fact_summary(spark, tables):
+    expected = brute.fact_summary(tables["scorers"], tables["standings"], tables["teams"], tables["players"],
+                                  tables["matches"], tables["referees"], tables["pins"])
+    _check(spark, tables, "fact_summary", expected)
