@@ -240,6 +240,14 @@ def daily_goal_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_goal_deltas(_wh(spark, data_dir, "scorers").fct_scorers)
 
 
+def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.standings_movement(_wh(spark, data_dir, "standings").fct_standings)
+
+
+def referee_assignment_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.referee_assignment_lead(_wh(spark, data_dir, "matches").docs)
+
+
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
 
 

@@ -977,3 +977,40 @@ def fact_summary(scorers, standings, teams, players, matches, referees, pins):
         if name is not None and avg is not None:
             out.append((c, "Goals Follow This Ref", name, f"{avg:.1f} avg over {n} games"))
     return out
+
+
+def standings_movement(standings):
+    groups = defaultdict(list)
+    for r in standings:
+        groups[(r[0], r[2])].append(r)
+    out = []
+    for (c, t), rows in groups.items():
+        rows.sort(key=lambda r: r[1])
+        for prev, cur in zip(rows, rows[1:]):
+            out.append((c, t, cur[1], prev[1], cur[3], prev[3],
+                        None if cur[3] is None or prev[3] is None else prev[3] - cur[3],
+                        None if cur[4] is None or prev[4] is None else cur[4] - prev[4]))
+    return out
+
+
+def referee_assignment_lead(docs):
+    first = {}
+    for d in by_endpoint(docs, "matches"):
+        for pos, m in enumerate(arr(get(d["obj"], "matches"))):
+            mid = integer(get(m, "id"))
+            if mid is None:
+                continue
+            for r in arr(get(m, "referees")):
+                rid = integer(get(r, "id"))
+                if rid is None:
+                    continue
+                key = (d["competition_code"], mid, rid)
+                cand = (d["snap_shot_date"], pos, text(get(m, "utcDate")))
+                if key not in first or (cand[0], cand[1]) < (first[key][0], first[key][1]):
+                    first[key] = cand
+    out = []
+    for (c, mid, rid), (snap, _, utc) in first.items():
+        kickoff = dt.datetime.fromisoformat(utc.replace("Z", "+00:00")) if utc else None
+        lead = None if kickoff is None else (kickoff - key_time(snap)) // dt.timedelta(minutes=1)
+        out.append((c, mid, rid, snap, kickoff, lead))
+    return out

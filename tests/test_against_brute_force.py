@@ -272,3 +272,11 @@ def test_fact_summary(spark, tables):
     expected = brute.fact_summary(tables["scorers"], tables["standings"], tables["teams"], tables["players"],
                                   tables["matches"], tables["referees"], tables["pins"])
     _check(spark, tables, "fact_summary", expected)
+
+
+def test_standings_movement(spark, tables):
+    _check(spark, tables, "standings_movement", brute.standings_movement(tables["standings"]))
+
+
+def test_referee_assignment_lead(spark, tables):
+    _check(spark, tables, "referee_assignment_lead", brute.referee_assignment_lead(tables["docs"]))
