@@ -248,6 +248,15 @@ def referee_assignment_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.referee_assignment_lead(_wh(spark, data_dir, "matches").docs)
 
 
+def scorer_team_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.scorer_team_changes(_wh(spark, data_dir, "scorers").fct_scorers)
+
+
+def group_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir, "matches", "standings")
+    return records.group_form_table(records.standings_form_rows(wh.docs), wh.match_elements)
+
+
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
 
 

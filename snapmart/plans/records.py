@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.expressions import vtext
+from snapmart.functions.expressions import vint, vtext
 from snapmart.operators.reshape import unpivot_sides
 from snapmart.operators.snapshots import keep_latest
-from snapmart.plans.models import match_fields, of_endpoint
+from snapmart.plans.models import match_fields, of_endpoint, standings_rows
 
 BY = ["competition_code"]
 
@@ -138,6 +138,84 @@ def standings_reconciliation(fct_standings: DataFrame, computed: DataFrame) -> D
     )
 
 
+# Number of results a standings row's form shows, newest first, comma separated ("D,W,W").
+FORM_LENGTH = 5
+
+
+def standings_form_rows(docs: DataFrame) -> DataFrame:
+    """Every row of every standings table with the feed's own ``form`` text."""
+    return standings_rows(of_endpoint(docs, "standings")).select(
+        "competition_code",
+        F.col("snap_shot_date").alias("snapshot_date"),
+        "group_name",
+        vint("r", "$.position").alias("position"),
+        vint("r", "$.team.id").alias("team_id"),
+        vtext("r", "$.team.name").alias("team_name"),
+        vint("r", "$.playedGames").alias("played"),
+        vtext("r", "$.form").alias("feed_form"),
+    )
+
+
+def recent_form(latest_match_elements: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
+    """Each team's last ``length`` group-stage results by on-field score, newest first, as "W,D,L".
+
+    From finished group matches of the newest matches document that carry both teams and scores.
+    Kick-off time orders the results, then match id, then the result. The window is keyed by (competition, team),
+    so a partition holds one team's group matches.
+    """
+    f = match_fields()
+    group_matches = latest_match_elements.where((f["stage"] == "GROUP_STAGE") & (f["status"] == "FINISHED")).select(
+        "competition_code",
+        f["match_id"].alias("match_id"),
+        f["utc_date"].try_cast("timestamp").alias("kickoff"),
+        f["home_id"].alias("home_id"),
+        f["away_id"].alias("away_id"),
+        f["field_home"].alias("home_score"),
+        f["field_away"].alias("away_score"),
+    )
+    sides = unpivot_sides(_complete(group_matches), keep=("competition_code", "match_id", "kickoff"))
+    result = (
+        F.when(F.col("scored") > F.col("conceded"), "W").when(F.col("scored") < F.col("conceded"), "L").otherwise("D")
+    )
+    # The result breaks ties, so a match listed twice with different scores still orders one way.
+    newest = Window.partitionBy("competition_code", "team_id").orderBy(
+        F.col("kickoff").desc_nulls_last(), F.col("match_id").desc(), F.col("result")
+    )
+    results = sides.select("competition_code", "team_id", "kickoff", "match_id", result.alias("result"))
+    recent = results.select("competition_code", "team_id", "result", F.row_number().over(newest).alias("n"))
+    return (
+        recent.where(F.col("n") <= length)
+        .groupBy("competition_code", "team_id")
+        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("n", "result"))), lambda x: x["result"]), ",")
+             .alias("computed_form"))
+    )
+
+
+def group_form_table(form_rows: DataFrame, latest_match_elements: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
+    """Each group's newest table with the feed's form beside the form recomputed from results.
+
+    The table is the group's own newest standings snapshot. ``computed_form`` is null for a team
+    with no complete finished group match; ``form_agrees`` compares the two texts, two nulls
+    agreeing. The feed and the matches are polled separately, so a disagreement can also mean the
+    two newest documents are from different polls.
+    """
+    named = form_rows.where(F.col("group_name").isNotNull())
+    current = keep_latest(named, ["competition_code", "group_name"], "snapshot_date")
+    both = current.join(recent_form(latest_match_elements, length), ["competition_code", "team_id"], "left")
+    return both.select(
+        "competition_code",
+        "group_name",
+        "snapshot_date",
+        "position",
+        "team_id",
+        "team_name",
+        "played",
+        "feed_form",
+        "computed_form",
+        F.col("feed_form").eqNullSafe(F.col("computed_form")).alias("form_agrees"),
+    )
+
+
 def referee_workload(fct_match_referees: DataFrame) -> DataFrame:
     """Finished matches and competitions per official id; namesakes stay apart."""
     refs = fct_match_referees.where(F.col("referee_id").isNotNull())

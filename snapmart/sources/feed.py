@@ -139,20 +139,33 @@ def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, fold
     )
 
 
-def parse_whole(content: Column) -> Column:
-    """The JSON value of a text that is exactly one valid JSON value, else null.
+def wrapped_json(content: Column) -> Column:
+    """The text parsed as the body of a JSON array, null when that is not valid JSON.
 
-    The text is wrapped as a one-element array before parsing, so trailing data, an empty text,
-    or two values in a row make it fail instead of being cut off after the first value.
+    Wrapping makes trailing data, an empty text or two values in a row fail, instead of the
+    parse stopping after the first value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
+
+
+def is_one_value(wrapped: Column) -> Column:
+    """True when a wrapped text holds exactly one JSON value, never null.
+
+    ``wrapped`` is referenced once, so a filter on this parses each text once.
+    """
+    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
 
 
 def validated(copies: DataFrame) -> DataFrame:
-    """Add ``doc``, the parsed JSON value of each copy, null when the content is not valid JSON."""
-    return copies.withColumn("doc", parse_whole(F.col("content")))
+    """Keep the copies whose content is one valid JSON value, with ``doc``, that parsed value.
+
+    A filter does not share work with the projection after it, so the check and the value each
+    reference the parse once: every text is parsed twice, not once per reference.
+    """
+    content = F.col("content")
+    return copies.where(is_one_value(wrapped_json(content))).withColumn(
+        "doc", F.try_variant_get(wrapped_json(content), "$[0]", "variant")
+    )
 
 
 def documents(
@@ -170,7 +183,7 @@ def documents(
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wanted = [e for e in endpoints if e in STAGED_ENDPOINTS]
-    docs = validated(current_copies(feed, wanted, folders)).where(F.col("doc").isNotNull())
+    docs = validated(current_copies(feed, wanted, folders))
     cols = [*DOCUMENT_COLUMNS[:-1], F.col("content").alias("raw"), "landed_at"]
     if with_doc:
         cols.append("doc")
@@ -195,7 +208,7 @@ def quarantine_invalid_files(spark: SparkSession, feed: DataFrame) -> DataFrame:
         F.when(F.col("n_segments") < 3, F.lit("bad_path"))
         .when(~known | F.col("endpoint").isNull(), F.lit("unknown_endpoint"))
         .when(F.col("content").rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
-        .when(parse_whole(F.col("content")).isNull(), F.lit("invalid_json"))
+        .when(~is_one_value(wrapped_json(F.col("content"))), F.lit("invalid_json"))
     )
     return copies.select("path", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 

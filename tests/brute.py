@@ -1014,3 +1014,74 @@ def referee_assignment_lead(docs):
         lead = None if kickoff is None else (kickoff - key_time(snap)) // dt.timedelta(minutes=1)
         out.append((c, mid, rid, snap, kickoff, lead))
     return out
+
+
+def _kickoff(v):
+    try:
+        return dt.datetime.fromisoformat(v.replace("Z", "+00:00")) if isinstance(v, str) else None
+    except ValueError:
+        return None
+
+
+def group_form_table(docs, length=5):
+    rows = []
+    for d in by_endpoint(docs, "standings"):
+        for g in arr(get(d["obj"], "standings")):
+            group = text(get(g, "group"))
+            if group is None:
+                continue
+            for r in arr(get(g, "table")):
+                rows.append((d["competition_code"], group, d["snap_shot_date"], integer(get(r, "position")),
+                             integer(get(r, "team", "id")), text(get(r, "team", "name")), integer(get(r, "playedGames")),
+                             text(get(r, "form"))))
+    newest = {}
+    for r in rows:
+        newest[r[:2]] = max(newest.get(r[:2], ""), r[2])
+    results = defaultdict(list)
+    for c, m in match_elements(docs):
+        if text(get(m, "stage")) != "GROUP_STAGE" or text(get(m, "status")) != "FINISHED":
+            continue
+        h, a = integer(get(m, "homeTeam", "id")), integer(get(m, "awayTeam", "id"))
+        hs, as_ = field_score(m, "home", True), field_score(m, "away", True)
+        if None in (h, a, hs, as_):
+            continue
+        when, mid = _kickoff(get(m, "utcDate")), integer(get(m, "id"))
+        for team, f, x in ((h, hs, as_), (a, as_, hs)):
+            results[(c, team)].append((when, mid, "W" if f > x else "L" if f < x else "D"))
+    form = {}
+    for k, rs in results.items():
+        # Newest kick-off first, unknown kick-offs last, then the greater match id, then the result.
+        rs.sort(key=lambda r: (r[0] is None, -(r[0].timestamp() if r[0] else 0), r[1] is None, -(r[1] or 0), r[2]))
+        form[k] = ",".join(r[2] for r in rs[:length])
+    out = []
+    for r in rows:
+        if r[2] == newest[r[:2]]:
+            computed = form.get((r[0], r[4]))
+            out.append((*r, computed, r[7] == computed))
+    return out
+
+
+def scorer_team_changes(scorers):
+    days = defaultdict(lambda: [set(), []])
+    for c, snap, pid, name, tid, *_ in scorers:
+        if pid is None:
+            continue
+        day = days[(c, pid, snap)]
+        if tid is not None:
+            day[0].add(tid)
+        if name is not None:
+            day[1].append(name)
+    by_player = defaultdict(list)
+    for (c, pid, snap), (tids, names) in days.items():
+        by_player[(c, pid)].append((snap, ",".join(sorted(tids)) or None, max(names) if names else None))
+    out = []
+    for (c, pid), rows in by_player.items():
+        rows.sort()
+        last = None
+        for snap, team, name in rows:
+            if team is None:
+                continue
+            if last is not None and team != last[1]:
+                out.append((c, pid, name, snap, last[0], last[1], team))
+            last = (snap, team)
+    return out

@@ -280,3 +280,11 @@ def test_standings_movement(spark, tables):
 
 def test_referee_assignment_lead(spark, tables):
     _check(spark, tables, "referee_assignment_lead", brute.referee_assignment_lead(tables["docs"]))
+
+
+def test_group_form_table(spark, tables):
+    _check(spark, tables, "group_form_table", brute.group_form_table(tables["docs"]))
+
+
+def test_scorer_team_changes(spark, tables):
+    _check(spark, tables, "scorer_team_changes", brute.scorer_team_changes(tables["scorers"]))

@@ -16,7 +16,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["fct_matches", "dim_teams", "fct_scorers", "top_scoring_teams", "bracket_slots", "fact_summary", "head_to_head"],
+    ["fct_matches", "dim_teams", "fct_scorers", "top_scoring_teams", "bracket_slots", "fact_summary", "head_to_head",
+     "group_form_table", "scorer_team_changes"],
 )
 def test_no_python_or_cartesian_nodes(spark, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_root()}/sf0.001"))
