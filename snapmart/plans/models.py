@@ -264,9 +264,14 @@ def fct_match_referees(docs: DataFrame) -> DataFrame:
     return fct_match_referees_from(latest_match_elements(docs))
 
 
-def build_models(docs: DataFrame, pins: DataFrame) -> dict[str, DataFrame]:
-    """All seven models from one documents frame; the three match facts share one unnesting."""
-    matches = latest_match_elements(docs)
+def build_models(docs: DataFrame, pins: DataFrame, matches: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All seven models from one documents frame; the three match facts share one unnesting.
+
+    ``matches`` is the latest match elements when the caller has already computed (and
+    checkpointed) them, so writing the three match facts does not repeat the pick.
+    """
+    if matches is None:
+        matches = latest_match_elements(docs)
     return {
         "dim_teams": dim_teams(docs, pins),
         "dim_players": dim_players(docs, pins),
