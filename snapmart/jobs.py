@@ -456,7 +456,8 @@ def shared(wh: Warehouse) -> Warehouse:
     from snapmart.session import work_root
 
     work_root(wh.spark)
-    wh.docs = wh.docs.checkpoint(eager=True)
+    # The answers read the parsed value only; leaving the raw text out halves what is written.
+    wh.docs = wh.docs.drop("raw").checkpoint(eager=True)
     # Each model feeds several answers; as checkpoints they are small leaves, which also keeps
     # the plans of the answers small.
     for name in ("match_elements", "dim_teams", "dim_players", "fct_standings", "fct_scorers"):
