@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared folder, so that later steps start from files, not lineage."""
+"""Intermediate tables in the shared folder, and the key that tells documents apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from snapmart.session import fresh_folder
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, f"corpus/{purpose}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def document_key() -> Column:
+    """Identifies a document by its id and text, nulls included; repeated rows share the key."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
