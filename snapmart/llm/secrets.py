@@ -41,9 +41,6 @@ MIN_LOG_RATIO = 12.0
 # Bound on the documents from which labelled samples are drawn.
 SAMPLE_DOCUMENTS = 2000
 
-SPANS = "array<struct<start:bigint,end:bigint,kind:int>>"
-
-
 
 def _codes(token: Column) -> Column:
     """Character codes of a token: 1 to 68 by place in TOKEN_CHARACTERS, else 0."""
@@ -114,7 +111,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
 
 
 def _kind(spans: Column, kind: int) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.lit(kind).alias("kind")))
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
 def _blanked(text: Column, spans: Column) -> Column:
@@ -138,7 +135,7 @@ def _blanked(text: Column, spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """Add ``secrets`` to documents: an array of (start, end, kind) over the whole ``text``.
+    """Add ``secrets`` to documents: an array of (start, kind, end) over the whole ``text``.
 
     Positions count code points, ends are exclusive, and ``kind`` is an index into KINDS. Spans
     are sorted by start, then kind. A null or empty text has none. Runs judged by the model never
@@ -146,7 +143,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_
     one another. Rows are handled one by one: repeated rows give repeated results, and other columns
     are kept.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), "", "")
+    text = F.coalesce("text", F.lit(""))
     assigned = F.filter(
         match_spans(text, ASSIGNED),
         lambda s: F.length(F.regexp_extract(s["match"], ASSIGNED, 2)) >= ASSIGNED_VALUE_LENGTH,
@@ -162,7 +159,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_
     return (
         fixed.withColumn("_rest", F.when(F.size("secrets") > 0, _blanked(text, F.col("secrets"))).otherwise(text))
         .withColumn("_random", _kind(random, 3))
-        .withColumn("secrets", F.array_sort(F.concat("secrets", "_random"), _by_start_and_kind))
+        .withColumn("secrets", F.array_sort(F.concat("secrets", "_random")))
         .drop("_rest", "_random")
     )
 
