@@ -51,7 +51,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(docs.select("doc_id", "text"), model)
     fixed = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("random"))
     counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        F.expr(f"size(filter(secrets, s -> s.kind = {kind}))").cast("long").alias(f"n_{name}")
         for kind, name in enumerate(secrets.KINDS)
     ]
     return found.select(

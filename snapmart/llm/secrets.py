@@ -21,8 +21,8 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ASSIGNED_VALUE_LENGTH = 6
 ACCESS = r"AKIA[A-Z0-9]+"
 ACCESS_LENGTH = 20
-HEX = r"[0-9a-f]+"
-HEX_LENGTH = 24
+# The look behind keeps the search from starting again at every character of a run.
+HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -32,14 +32,15 @@ WIDTH = len(TOKEN_CHARACTERS) + 1  # code 0 stands for any other character
 
 # Shorter runs hold too few transitions to tell a random string from a rare word.
 RUN_LENGTH = 16
-RUN = r"[A-Za-z0-9+/_.=-]{%d,}+" % RUN_LENGTH
+RUN = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}+" % RUN_LENGTH
 
 # Natural log of the odds that a run must show. Random runs are far rarer than words, which the
 # prior odds of about 1 to 160,000 stand for.
 MIN_LOG_RATIO = 12.0
 
 # Bound on the documents from which labelled samples are drawn.
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_DOCUMENTS = 300
+SAMPLE_PARTITIONS = 16
 
 
 def _codes(token: Column) -> Column:
@@ -91,20 +92,23 @@ def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
     """Labelled training tokens (``token``, ``is_random``) from a bounded sample of documents.
 
     The ``max_documents`` documents with the smallest text hashes are used. Ordinary tokens are
-    their words outside the fixed secret formats, numbers included, and pairs of words joined as
-    identifiers are. Random strings are digests of those words, written as hexadecimal and as base 64,
+    their words outside the fixed secret formats, numbers included, and words joined as
+    identifiers, paths and addresses are. Random strings are digests of those words, written as hexadecimal and as base 64,
     so that a corpus without any secret trains the same model.
     """
     sample = (
         docs.select(F.coalesce("text", F.lit("")).alias("text"))
         .orderBy(F.xxhash64("text"), "text")
         .limit(max_documents)
+        .repartition(SAMPLE_PARTITIONS)
     )
-    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), ACCESS, " "), "[0-9a-f]{%d,}+" % HEX_LENGTH, " ")
+    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), ACCESS, " "), HEX, " ")
     words = sample.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_.=-]{4,64}"), F.lit(0))).alias("token")).distinct()
     digest = F.unhex(F.sha2("token", 256))
     random = F.array(F.base64(digest), F.substring(F.sha2("token", 256), 1, 40))
-    ordinary = F.array(F.col("token"), F.concat_ws("_", "token", F.lower("token")), F.concat(F.lower("token"), F.initcap("token")))
+    lower = F.lower("token")
+    joined = [F.concat_ws(sign, "token", lower, "token") for sign in ("_", "-", ".", "/")]
+    ordinary = F.array(F.col("token"), *joined, F.concat(lower, F.initcap("token")))
     return words.select(F.explode(ordinary).alias("token"), F.lit(False).alias("is_random")).unionAll(
         words.select(F.explode(random).alias("token"), F.lit(True).alias("is_random"))
     )
@@ -149,7 +153,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_
         lambda s: F.length(F.regexp_extract(s["match"], ASSIGNED, 2)) >= ASSIGNED_VALUE_LENGTH,
     )
     access = F.filter(match_spans(text, ACCESS), lambda s: s["end"] - s["start"] >= ACCESS_LENGTH)
-    digits = match_spans(text, "[0-9a-f]{%d,}+" % HEX_LENGTH)
+    digits = match_spans(text, HEX)
     fixed = docs.withColumn(
         "secrets", F.array_sort(F.concat(_kind(assigned, 0), _kind(access, 1), _kind(digits, 2)))
     )
