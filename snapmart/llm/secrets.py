@@ -38,6 +38,9 @@ RUN = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}+" % RUN_LENGTH
 # prior odds of about 1 to 160,000 stand for.
 MIN_LOG_RATIO = 12.0
 
+# Weight, in transitions, of a character's overall frequency against the transitions counted.
+BACK_OFF = 10.0
+
 # Bound on the documents from which labelled samples are drawn.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_PARTITIONS = 16
@@ -53,8 +56,8 @@ def random_string_model(samples: DataFrame) -> np.ndarray:
 
     ``samples`` has ``token`` (string) and ``is_random`` (boolean); rows with a null in either are
     left out. Returns, for each pair of character codes, the log of the transition's probability
-    in random strings over that in ordinary ones, each smoothed by one count. A class without
-    samples is uniform. The transition counts, at most two tables of 69 x 69, are all that reaches
+    in random strings over that in ordinary ones. Rare transitions lean on how often their second
+    character occurs in the class at all; a class without samples is uniform. The transition counts, at most two tables of 69 x 69, are all that reaches
     the driver.
     """
     codes = samples.where("token is not null and is_random is not null").select("is_random", _codes(F.col("token")).alias("codes"))
@@ -64,11 +67,13 @@ def random_string_model(samples: DataFrame) -> np.ndarray:
             F.expr(f"transform(sequence(1, size(codes) - 1), i -> codes[i - 1] * {WIDTH} + codes[i])")
         ).alias("pair"),
     )
-    counts = np.ones((2, WIDTH * WIDTH))
+    counts = np.zeros((2, WIDTH * WIDTH))
     for row in pairs.groupBy("is_random", "pair").count().collect():
         counts[int(row["is_random"]), row["pair"]] += row["count"]
     counts = counts.reshape(2, WIDTH, WIDTH)
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    characters = counts.sum(axis=1, keepdims=True) + 1
+    expected = BACK_OFF * characters / characters.sum(axis=2, keepdims=True)
+    logs = np.log((counts + expected) / (counts.sum(axis=2, keepdims=True) + BACK_OFF))
     return (logs[1] - logs[0]).ravel()
 
 
@@ -108,7 +113,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
     random = F.array(F.base64(digest), F.substring(F.sha2("token", 256), 1, 40))
     lower = F.lower("token")
     joined = [F.concat_ws(sign, "token", lower, "token") for sign in ("_", "-", ".", "/")]
-    ordinary = F.array(F.col("token"), *joined, F.concat(lower, F.initcap("token")))
+    ordinary = F.array(F.col("token"), F.upper("token"), *joined, F.concat(lower, F.initcap("token")))
     return words.select(F.explode(ordinary).alias("token"), F.lit(False).alias("is_random")).unionAll(
         words.select(F.explode(random).alias("token"), F.lit(True).alias("is_random"))
     )
