@@ -1,9 +1,9 @@
 """Benchmark decontamination: passages of a test set inside training documents.
 
 A window as long as a benchmark item slides over every document, and each position gets a SimHash:
-the majority, per bit, of its words' hashes. Fingerprints of 64 bits are cut into 8 blocks. Two that
-differ in at most 7 bits agree in a whole block, so looking up the blocks finds every window within
-that radius. Weighted shingle similarity on the words themselves then confirms the candidates.
+the majority, per bit, of its words' hashes. Fingerprints of 64 bits are cut into 4 blocks. Two that
+differ in at most 7 bits differ in at most one bit of some block, so with every block value listed
+together with its 16 neighbours, looking up the blocks finds every window within that radius. Weighted shingle similarity on the words themselves then confirms the candidates.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.storage import document_key
-from snapmart.llm.words import word_hashes
+from snapmart.llm.words import KNOWN_WORDS, LONGEST_KNOWN_WORD
 
 RADIUS = 7
-BLOCKS = RADIUS + 1  # of 8 bits
+BLOCKS = 4  # of 16 bits
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # Items that one pass over the documents looks for; a larger benchmark takes several passes.
@@ -30,9 +31,16 @@ ITEMS_PER_PASS = 20_000
 # window that it fills, so that items of like length share the fingerprints of a document.
 WINDOWS = (*range(1, 12), 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 149, 179, 215, 254)
 
+# Words whose windows are fingerprinted in one go, and words of whole texts gathered before that.
+SPAN_WORDS = 32_768
+GATHERED_WORDS = 500_000
+
+_NEIGHBOURS = np.array([0, *(1 << bit for bit in range(16))], np.uint16)
 _LANES = np.uint64(0x0101010101010101)
 _HIGH = np.uint64(0x8080808080808080)
 _GATHER = np.uint64(0x0102040810204080)
+# For each byte, its bits as 8 counters of 8 bits.
+_COUNTERS = sum(((np.arange(256, dtype=np.uint64) >> np.uint64(bit)) & np.uint64(1)) << np.uint64(8 * bit) for bit in range(8))
 _WORD = re.compile(r"\w+")
 
 MATCHES = "doc_id long, _key string, item_id long, first_word long, n_words long, similarity double"
@@ -43,32 +51,86 @@ def plain_words(text: str | None) -> list[bytes]:
     return [word.encode("utf-8", "replace") for word in _WORD.findall((text or "").lower())]
 
 
-def _spread_bits(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of each hash's bits, 8 counters of 8 bits to a number.
+class _TokenHashes(dict):
+    """64-bit hashes, as bytes, of the plain words in each white-space separated token."""
+
+    def __missing__(self, token: str) -> bytes:
+        hashes = b"".join([blake2b(word, digest_size=8).digest() for word in plain_words(token)])
+        if len(token) <= LONGEST_KNOWN_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[token] = hashes
+        return hashes
+
+
+_HASHES = _TokenHashes()
+
+
+def _hashed_words(text: str | None) -> np.ndarray:
+    """The 64-bit hash of each plain word of a text."""
+    return np.frombuffer(b"".join(map(_HASHES.__getitem__, (text or "").split())), "<u8")
+
+
+def _running_sums(hashes: np.ndarray) -> np.ndarray:
+    """How often each bit is set up to each word: 8 numbers of 8 counters, of 8 bits each.
 
     Counters overflow into each other in the sums, but differences of two sums less than 256 words
     apart are exact.
     """
-    sums = np.zeros((BLOCKS, len(hashes) + 1), np.uint64)
-    for block in range(BLOCKS):
-        byte = (hashes >> np.uint64(8 * block)) & np.uint64(255)
-        bits = np.zeros(len(hashes), np.uint64)
-        for bit in range(8):
-            bits |= ((byte >> np.uint64(bit)) & np.uint64(1)) << np.uint64(8 * bit)
-        np.cumsum(bits, out=sums[block, 1:])
+    sums = np.zeros((8, len(hashes) + 1), np.uint64)
+    for lane, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        np.cumsum(_COUNTERS[values], out=sums[lane, 1:])
     return sums
 
 
 def _fingerprints(sums: np.ndarray, width: int) -> np.ndarray:
-    """SimHash blocks (8 x positions, a byte each) of all windows of ``width`` words."""
-    counts = sums[:, width:] - sums[:, :-width]
-    majority = (counts + _LANES * np.uint64(127 - width // 2)) & _HIGH
-    return (((majority >> np.uint64(7)) * _GATHER) >> np.uint64(56)).astype(np.uint8)
-
-
-def _shingles(words: list[bytes]) -> Counter:
+    """SimHashes of all windows of ``width`` words, as rows of ``BLOCKS`` numbers."""
+    prints = np.empty((sums.shape[1] - width, 8), np.uint8)
+    for lane, total in enumerate(sums):
+        counts = total[width:] - total[:-width]
+        counts += _LANES * np.uint64(127 - width // 2)
+        counts &= _HIGH
+        counts >>= np.uint64(7)
+        counts *= _GATHER
+        counts >>= np.uint64(56)
+        prints[:, lane] = counts
+    return prints.view(np.uint16)
+
+
+class _Fingerprints:
+    """Fingerprints of the items looked for with one window length, listed by block value."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints.view(np.uint64)[:, 0]
+        self.listed = np.zeros((BLOCKS, 1 << 16), bool)
+        self.rows, self.first = [], []
+        for block in range(BLOCKS):
+            values = (prints[:, block, None] ^ _NEIGHBOURS).ravel()
+            self.listed[block, values] = True
+            self.rows.append(np.argsort(values, kind="stable") // len(_NEIGHBOURS))
+            self.first.append(np.searchsorted(np.sort(values), np.arange((1 << 16) + 1)))
+
+    def near(self, windows: np.ndarray) -> np.ndarray:
+        """Distinct pairs (row, position) of fingerprints within the radius."""
+        whole = windows.view(np.uint64)[:, 0]
+        found = []
+        for block in range(BLOCKS):
+            at = np.flatnonzero(self.listed[block][windows[:, block]])
+            first = self.first[block][windows[at, block]]
+            counts = self.first[block][windows[at, block].astype(np.int64) + 1] - first
+            spots = np.repeat(at, counts)
+            within = np.arange(len(spots)) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows = self.rows[block][np.repeat(first, counts) + within]
+            close = np.bitwise_count(whole[spots] ^ self.prints[rows]) <= RADIUS
+            found.append(np.stack([rows[close], spots[close]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+
+def _shingles(words: np.ndarray) -> Counter:
+    """The bag of shingles of a passage, given as word hashes."""
     width = min(SHINGLE, len(words))
-    return Counter(tuple(words[i : i + width]) for i in range(len(words) - width + 1))
+    values = words.tolist()
+    return Counter(tuple(values[i : i + width]) for i in range(len(words) - width + 1))
 
 
 def weighted_similarity(left: Counter, right: Counter) -> float:
@@ -78,49 +140,53 @@ def weighted_similarity(left: Counter, right: Counter) -> float:
 
 
 class _Index:
-    """Benchmark items by window length, with the items that have each value in each block."""
+    """Benchmark items by the length of the window that they are looked for with."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, words) for item_id, text in items if (words := plain_words(text))]
+        self.items = [(item_id, words) for item_id, text in items if len(words := _hashed_words(text))]
         self.shingles = [_shingles(words) for _, words in self.items]
         by_width = defaultdict(list)
         for place, (_, words) in enumerate(self.items):
             by_width[max(w for w in WINDOWS if w <= len(words))].append(place)
         self.widths = {}
         for width, places in sorted(by_width.items()):
-            prints = np.stack([_fingerprints(_spread_bits(word_hashes(self.items[p][1][:width])), width)[:, 0] for p in places])
-            listed = np.zeros((BLOCKS, 256), bool)
-            values = defaultdict(list)
-            for row, print_ in enumerate(prints):
-                for block, value in enumerate(print_):
-                    listed[block, value] = True
-                    values[block, int(value)].append(row)
-            self.widths[width] = (places, prints, listed, {k: np.array(v) for k, v in values.items()})
-
-    def matches(self, text: str | None) -> Iterator[tuple[int, int, int, float]]:
-        words = plain_words(text)
-        sums = _spread_bits(word_hashes(words))
-        for width, (places, prints, listed, values) in self.widths.items():
-            if width > len(words):
-                break
-            windows = _fingerprints(sums, width)
-            near: set[tuple[int, int]] = set()
-            for block in range(BLOCKS):
-                at = np.flatnonzero(listed[block][windows[block]])
-                found = windows[block][at]
-                for value in np.unique(found):
-                    rows, spots = values[block, int(value)], at[found == value]
-                    for row in rows:
-                        apart = np.bitwise_count(windows[:, spots] ^ prints[row][:, None]).sum(axis=0)
-                        near.update((places[row], int(spot)) for spot in spots[apart <= RADIUS])
-            best: dict[int, tuple[float, int]] = {}
-            for place, spot in sorted(near):
-                size = len(self.items[place][1])
-                likeness = weighted_similarity(self.shingles[place], _shingles(words[spot : spot + size]))
-                if likeness >= MIN_SIMILARITY and likeness > best.get(place, (0.0, 0))[0]:
-                    best[place] = (likeness, spot)
-            for place, (likeness, spot) in best.items():
-                yield self.items[place][0], spot, len(self.items[place][1]), likeness
+            prints = [_fingerprints(_running_sums(self.items[place][1][:width]), width) for place in places]
+            self.widths[width] = places, _Fingerprints(np.concatenate(prints))
+
+    def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, float]]:
+        """The best match of each item in each text: place of the text, item, first word, words, similarity."""
+        gathered: list[np.ndarray] = []
+        first = held = 0
+        for place, text in enumerate(texts, 1):
+            gathered.append(_hashed_words(text))
+            held += len(gathered[-1])
+            if place == len(texts) or held > GATHERED_WORDS:
+                for number, *match in self._search(gathered):
+                    yield first + number, *match
+                gathered, first, held = [], place, 0
+
+    def _search(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, float]]:
+        ends = np.cumsum([len(words) for words in texts])
+        words = np.concatenate(texts)
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for start in range(0, len(words), SPAN_WORDS):
+            # Spans overlap by a window less one word, so that every window lies in one of them.
+            sums = _running_sums(words[start : start + SPAN_WORDS + max(WINDOWS) - 1])
+            for width, (places, fingerprints) in self.widths.items():
+                if width >= sums.shape[1]:
+                    break
+                windows = _fingerprints(sums[:, : SPAN_WORDS + width], width)
+                for row, spot in fingerprints.near(windows).tolist():
+                    place, spot = places[row], start + spot
+                    text = int(np.searchsorted(ends, spot, "right"))
+                    if spot + width > ends[text]:
+                        continue  # The window runs over into the next text.
+                    passage = words[spot : min(spot + len(self.items[place][1]), ends[text])]
+                    likeness = weighted_similarity(self.shingles[place], _shingles(passage))
+                    if likeness >= MIN_SIMILARITY and likeness > best.get((text, place), (0.0, 0))[0]:
+                        best[text, place] = likeness, spot - int(ends[text]) + len(texts[text])
+        for (text, place), (likeness, spot) in best.items():
+            yield text, self.items[place][0], spot, len(self.items[place][1]), likeness
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,13 +209,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame], block: list = block) -> Iterator[pd.DataFrame]:
             index = _Index(block)
             for batch in batches:
-                rows = [
-                    (None if pd.isna(doc_id) else int(doc_id), key, *match)
-                    for doc_id, key, text in batch.itertuples(index=False)
-                    for match in index.matches(text)
-                ]
-                names = ["doc_id", "_key", "item_id", "first_word", "n_words", "similarity"]
-                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64", "item_id": "Int64"})
+                names = ["text", "item_id", "first_word", "n_words", "similarity"]
+                matches = pd.DataFrame(index.matches(batch["text"].tolist()), columns=names)
+                of = batch.iloc[matches.pop("text").astype(int)][["doc_id", "_key"]].astype({"doc_id": "Int64"})
+                yield pd.concat([of.reset_index(drop=True), matches.astype({"item_id": "Int64"})], axis=1)
 
         matches = texts.mapInPandas(search, MATCHES)
         found = matches if found is None else found.unionAll(matches)

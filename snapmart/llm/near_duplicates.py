@@ -24,13 +24,13 @@ from snapmart.llm.components import component_labels
 from snapmart.llm.storage import document_key, stored
 from snapmart.llm.words import mixed, shingle_hashes, words_of
 
-BANDS = 25
-ROWS = 5
-# 25 bands of 5 samples miss a pair of similarity 0.8 with a chance of 5 in 100,000, one of 0.85
-# with a chance of 5 in 10 million.
+BANDS = 20
+ROWS = 4
+# 20 bands of 4 samples miss a pair of similarity 0.8 with a chance of 3 in 100,000, one of 0.85
+# with a chance of 4 in 10 million.
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8  # of 64 bits
-# Sketches estimate within about 0.04; pairs this far below the threshold are still confirmed.
+# Sketches estimate within about 0.05; pairs this far below the threshold are still confirmed.
 SKETCH_MARGIN = 0.25
 
 SKETCHES = "doc_id long, _key string, n_shingles long, digest binary, bands array<long>, sketch array<long>"
@@ -40,15 +40,14 @@ _SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B9
 
 def _minhashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of the sample hash functions over a set, in blocks of the set."""
-    best = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        block = shingles[at : at + 4096]
-        for i, seed in enumerate(_SEEDS):
-            # Multiplying by an odd number after the XOR permutes the 64-bit values.
-            value = ((block ^ seed) * (seed | np.uint64(1))).min()
-            if value < best[i]:
-                best[i] = value
-    return best
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    seeds = (_SEEDS >> np.uint64(32)).astype(np.uint32)[:, None]
+    best = np.full(SAMPLES, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(values), 1024):
+        # Multiplying by an odd number after the XOR permutes the 32-bit values.
+        block = (values[at : at + 1024] ^ seeds) * (seeds | np.uint32(1))
+        np.minimum(best, block.min(axis=1), out=best)
+    return best.astype(np.uint64)
 
 
 def _sketch(samples: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,35 +18,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.storage import stored
+from snapmart.llm.words import words_of
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-# Pieces that one task packs, about. A group this large leaves well under 1% of its room unused.
-GROUP_PIECES = 100_000
+# Pieces that one task packs, about. A group this large leaves under 1% of its room unused.
+GROUP_PIECES = 5_000
+# Bounds on the words whose token ids a process remembers, about 200 MB.
+KNOWN_WORDS = 1_000_000
+LONGEST_KNOWN_WORD = 64
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+class WordTokens(dict):
+    """Token ids of words, as bytes of little-endian 32-bit numbers; frequent words are encoded once.
+
+    For tokenizers that drop white space and never join what it separates.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= LONGEST_KNOWN_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def of_text(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, words_of(text)))
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """One for all tasks that a Python process works on."""
+    return WordTokens(definition)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Cut each document's token ids, followed by the end id, into full windows and a rest.
 
-    Null texts count as empty. With ``with_ids`` the pieces carry their ``ids``.
+    Null texts count as empty. With ``with_ids`` the pieces carry their ``ids``. The tokenizer must be
+    one that drops white space, as ``WordTokens`` says.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     schema = PIECES + (", ids array<int>" if with_ids else "")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        tokens = word_tokens(definition)
+        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         names = [column.split()[0] for column in schema.split(", ")]
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
-                ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [END_OF_DOCUMENT]
-                ids = np.array(ids, "<u4")
+                ids = np.frombuffer(tokens.of_text(text) + end, "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     row = (None if pd.isna(doc_id) else int(doc_id), start, len(piece), zlib.crc32(piece.tobytes()), len(ids))

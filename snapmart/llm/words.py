@@ -9,6 +9,10 @@ import numpy as np
 # The white space between words; ``bytes.split`` splits on the same six characters.
 SPACES = " \t\n\v\f\r"
 
+# Bounds on what a process remembers about words, so that its memory stays bounded on any text.
+KNOWN_WORDS = 500_000
+LONGEST_KNOWN_WORD = 64
+
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -18,12 +22,24 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     return (data.translate(_LOWER) if lower else data).split()
 
 
+class _WordHashes(dict):
+    """Hashes of the words met so far in this process; emptied when it holds too many."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        value = hashlib.blake2b(word, digest_size=8).digest()
+        if len(word) <= LONGEST_KNOWN_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = value
+        return value
+
+
+_HASHES = _WordHashes()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash per word, the same on every machine."""
-    known: dict[bytes, int] = {}
-    order = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
-    hashes = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in known)
-    return np.frombuffer(hashes, "<u8")[order] if words else np.zeros(0, np.uint64)
+    return np.frombuffer(b"".join(map(_HASHES.__getitem__, words)), "<u8")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
