@@ -34,7 +34,8 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 class WordTokens(dict):
     """Token ids of words, as bytes of little-endian 32-bit numbers; frequent words are encoded once.
 
-    For tokenizers that drop white space and never join what it separates.
+    For tokenizers that drop white space, ignore case, and join neither what white space separates nor
+    a letter with the full stop or comma after it.
     """
 
     def __init__(self, definition: str):
@@ -44,7 +45,13 @@ class WordTokens(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if text[-1] in ".," and text[-2:-1].lower().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_KNOWN_WORD:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -65,7 +72,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = SEQUENC
     """Cut each document's token ids, followed by the end id, into full windows and a rest.
 
     Null texts count as empty. With ``with_ids`` the pieces carry their ``ids``. The tokenizer must be
-    one that drops white space, as ``WordTokens`` says.
+    one that ``WordTokens`` suits.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
