@@ -14,6 +14,7 @@ map-side, so repeated uploads of one path never pile up in one task.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ COMPETITION_PINS = "competition_pins"
 
 DOCUMENT_COLUMNS = ["path", "competition_code", "snap_shot_date", "endpoint", "raw"]
 
+# Follows each text while it is validated. Made anew per process, so that no file can hold it.
+END_MARKER = uuid.uuid4().hex
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the given Parquet tables in ``data_dir``."""
@@ -140,12 +144,12 @@ def current_copies(feed: DataFrame, endpoints: Iterable[str] | None = None, fold
 
 
 def wrapped_json(content: Column) -> Column:
-    """The text parsed as the body of a JSON array, null when that is not valid JSON.
+    """The text parsed as the first element of a JSON array that ends in a marker; null if not valid JSON.
 
-    Wrapping makes trailing data, an empty text or two values in a row fail, instead of the
-    parse stopping after the first value.
+    The parser stops at the end of the first value. A text that closes the array itself, whatever
+    follows it, thus loses the marker, and two values in a row or an empty text fail or displace it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{END_MARKER}"]')))
 
 
 def is_one_value(wrapped: Column) -> Column:
@@ -153,7 +157,7 @@ def is_one_value(wrapped: Column) -> Column:
 
     ``wrapped`` is referenced once, so a filter on this parses each text once.
     """
-    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END_MARKER, F.lit(False))
 
 
 def validated(copies: DataFrame) -> DataFrame:
