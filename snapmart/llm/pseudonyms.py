@@ -1,4 +1,4 @@
-"""Format-preserving pseudonyms for card and phone numbers, dates and e-mail names.
+"""Format-preserving pseudonyms for card and phone numbers, dates, e-mail names and IPv4 addresses.
 
 A keyed Feistel network permutes the values of each format among themselves. Equal values get equal
 pseudonyms in every document, different values different ones, and the text keeps its shape: card
@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
-KINDS = ("card", "phone", "date", "email")
+KINDS = ("card", "phone", "date", "email", "ip")
 
 FORMATS = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@(?=[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))"
     r"|(?P<date>(?<![\w-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w-]))"
+    r"|(?P<ip>(?<!\w)(?<!\w\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))"
     r"|(?P<card>(?<![\w+])[0-9](?:[ -]?[0-9]){12,18}(?!\w))"
     r"|(?P<phone>(?<!\w)(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w))"
 )
@@ -79,6 +80,11 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         except ValueError:
             return None
         return dt.date.fromordinal(FIRST_DAY + permuted(day, DAYS, key, kind)).isoformat()
+    if kind == "ip":
+        octets = [int(octet) for octet in found.split(".")]
+        if max(octets) > 255:
+            return None
+        return ".".join(map(str, permuted(int.from_bytes(octets), 2**32, key, kind).to_bytes(4)))
     name = re.sub("[^a-z0-9]", "", found.lower())
     base = len(NAME_CHARACTERS)
     number = 0
@@ -93,11 +99,11 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
 
 
 def pseudonymized(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace personal numbers, dates and e-mail names in ``text``.
+    """Replace personal numbers, dates, e-mail names and IPv4 addresses in ``text``.
 
-    Takes ``doc_id`` and ``text``; returns them with ``n_card``, ``n_phone``, ``n_date`` and
-    ``n_email``, the values replaced. ``key`` has 1 to 64 secret bytes; whoever holds it can undo
-    the replacement. Numbers without a valid check digit and impossible dates stay as they are. A
+    Takes ``doc_id`` and ``text``; returns them with ``n_card``, ``n_phone``, ``n_date``, ``n_email``
+    and ``n_ip``, the values replaced. ``key`` has 1 to 64 secret bytes; whoever holds it can undo
+    the replacement. Numbers without a valid check digit, impossible dates and addresses stay as they are. A
     null text stays null. Repeated rows give repeated results.
     """
     if not 1 <= len(key) <= 64:

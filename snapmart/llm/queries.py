@@ -39,7 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal numbers, dates and e-mail names replaced by keyed pseudonyms."""
+    """All documents with personal numbers, dates, e-mail names and IPv4 addresses replaced by keyed pseudonyms."""
     key = spark.conf.get("spark.snapmart.pseudonymKey", TRIAL_KEY)
     return pseudonymized(table(spark, folder, "documents"), key.encode())
 
