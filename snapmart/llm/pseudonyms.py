@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 KINDS = ("card", "phone", "date", "email", "ip")
 
+# Phone numbers come before cards, which would take in a number that follows them.
 FORMATS = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@(?=[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))"
     r"|(?P<date>(?<![\w-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w-]))"
     r"|(?P<ip>(?<!\w)(?<!\w\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))"
-    r"|(?P<card>(?<![\w+])[0-9](?:[ -]?[0-9]){12,18}(?!\w))"
     r"|(?P<phone>(?<!\w)(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w))"
+    r"|(?P<card>(?<![\w+])[0-9](?:[ -]?[0-9]){12,18}(?!\w))"
 )
+# A card number without its last group of digits.
+SHORTER_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}(?=[ -])")
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 NAME_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
@@ -98,6 +101,29 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return _refilled(found, "".join(new))
 
 
+def replaced_values(text: str, key: bytes) -> tuple[str, dict[str, int]]:
+    """``text`` with pseudonyms for its values, and how many of each kind it had.
+
+    A card number can be followed by other digits, such as its expiry date. Where the longest run has
+    no valid check digit, shorter ones that end at a separator are tried, then those that start later.
+    """
+    counts = dict.fromkeys(KINDS, 0)
+    parts = []
+    done = at = 0
+    while match := FORMATS.search(text, at):
+        kind, found = match.lastgroup, match[0]
+        value = pseudonym(kind, found, key)
+        while value is None and kind == "card" and (shorter := SHORTER_CARD.match(found)):
+            found = shorter[0]
+            value = pseudonym(kind, found, key)
+        at = match.start() + 1 if kind == "card" else match.end()
+        if value is not None:
+            counts[kind] += 1
+            parts += text[done : match.start()], value
+            done = at = match.start() + len(found)
+    return "".join([*parts, text[done:]]), counts
+
+
 def pseudonymized(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal numbers, dates, e-mail names and IPv4 addresses in ``text``.
 
@@ -113,15 +139,8 @@ def pseudonymized(docs: DataFrame, key: bytes) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
-                counts = dict.fromkeys(KINDS, 0)
-
-                def new(match: re.Match, counts: dict = counts) -> str:
-                    value = pseudonym(match.lastgroup, match[0], key)
-                    counts[match.lastgroup] += value is not None
-                    return match[0] if value is None else value
-
-                text = FORMATS.sub(new, text) if text else text
-                rows.append((None if pd.isna(doc_id) else int(doc_id), text, *counts.values()))
+                new, counts = replaced_values(text or "", key)
+                rows.append((None if pd.isna(doc_id) else int(doc_id), new if text else text, *counts.values()))
             names = ["doc_id", "text", *(f"n_{kind}" for kind in KINDS)]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
