@@ -26,8 +26,9 @@ SYMBOLS = "#*$%&|<>"
 
 STATISTICS = ("word_length", "symbols", "capitals", "repeats")
 # The least spread taken for each statistic. Groups without any symbols or repeats would otherwise
-# reject the first document that has one.
-LEAST_SPREAD = (0.35, 0.1, 0.1, 0.1)
+# reject the first document that has one. That of symbols is small enough to reject lists with a
+# symbol after every other word.
+LEAST_SPREAD = (0.35, 0.05, 0.1, 0.1)
 CORE_SHARE = 0.75
 STEPS = 4
 # Squared distance that one in a million documents exceeds if the statistics are normal
