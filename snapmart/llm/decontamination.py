@@ -27,20 +27,15 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # Items that one pass over the documents looks for; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 20_000
-# Window lengths in words. An item is looked for by its first words, as many as the longest
-# window that it fills, so that items of like length share the fingerprints of a document.
-WINDOWS = (*range(1, 12), 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 149, 179, 215, 254)
-
+# Up to so many fingerprints, comparing each with every window is faster than looking up blocks.
+FEW = 12
 # Words whose windows are fingerprinted in one go, and words of whole texts gathered before that.
 SPAN_WORDS = 32_768
+# Windows fingerprinted at once, so that their counters stay in the processor's cache.
+CACHED_WINDOWS = 2048
 GATHERED_WORDS = 500_000
 
 _NEIGHBOURS = np.array([0, *(1 << bit for bit in range(16))], np.uint16)
-_LANES = np.uint64(0x0101010101010101)
-_HIGH = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(0x0102040810204080)
-# For each byte, its bits as 8 counters of 8 bits.
-_COUNTERS = sum(((np.arange(256, dtype=np.uint64) >> np.uint64(bit)) & np.uint64(1)) << np.uint64(8 * bit) for bit in range(8))
 _WORD = re.compile(r"\w+")
 
 MATCHES = "doc_id long, _key string, item_id long, first_word long, n_words long, similarity double"
@@ -71,29 +66,38 @@ def _hashed_words(text: str | None) -> np.ndarray:
     return np.frombuffer(b"".join(map(_HASHES.__getitem__, (text or "").split())), "<u8")
 
 
-def _running_sums(hashes: np.ndarray) -> np.ndarray:
-    """How often each bit is set up to each word: 8 numbers of 8 counters, of 8 bits each.
+def _running_sums(hashes: np.ndarray, counter: np.dtype) -> np.ndarray:
+    """How often each of the 64 bits is set up to each word, as counters packed into 64-bit numbers.
+
+    Counters overflow into each other in the sums, but differences of two sums are exact over as many
+    words as a counter can hold.
+    """
+    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(counter).view(np.uint64)
+    sums = np.zeros((len(hashes) + 1, 8, bits.shape[1]), np.uint64)
+    for byte, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        for part, counts in enumerate(bits.T):
+            np.cumsum(counts[values], out=sums[1:, byte, part])
+    return sums.reshape(len(sums), -1)
+
+
+def _fingerprints(sums: np.ndarray, width: int, left: np.ndarray, counter: np.dtype) -> np.ndarray:
+    """SimHashes of the windows of ``width`` words from each word on, as rows of ``BLOCKS`` numbers.
 
-    Counters overflow into each other in the sums, but differences of two sums less than 256 words
-    apart are exact.
+    ``left`` has the words from each one to the end of its text. Windows end there too; those that
+    are then too short to be similar to an item have no meaning.
     """
-    sums = np.zeros((8, len(hashes) + 1), np.uint64)
-    for lane, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        np.cumsum(_COUNTERS[values], out=sums[lane, 1:])
-    return sums
-
-
-def _fingerprints(sums: np.ndarray, width: int) -> np.ndarray:
-    """SimHashes of all windows of ``width`` words, as rows of ``BLOCKS`` numbers."""
-    prints = np.empty((sums.shape[1] - width, 8), np.uint8)
-    for lane, total in enumerate(sums):
-        counts = total[width:] - total[:-width]
-        counts += _LANES * np.uint64(127 - width // 2)
-        counts &= _HIGH
-        counts >>= np.uint64(7)
-        counts *= _GATHER
-        counts >>= np.uint64(56)
-        prints[:, lane] = counts
+    prints = np.zeros((len(left), 8), np.uint8)
+    whole = min(len(left), len(sums) - width)
+    counts = np.empty((min(whole, CACHED_WINDOWS), sums.shape[1]), np.uint64)
+    major = np.empty((len(counts), 64), bool)
+    for at in range(0, whole, CACHED_WINDOWS):
+        to = min(at + CACHED_WINDOWS, whole)
+        np.subtract(sums[at + width : to + width], sums[at:to], out=counts[: to - at])
+        np.greater(counts[: to - at].view(counter), counter.type(width // 2), out=major[: to - at])
+        prints[at:to] = np.packbits(major[: to - at], bitorder="little").reshape(-1, 8)
+    short = np.flatnonzero((left < width) & (left >= MIN_SIMILARITY * width))
+    counts = (sums[short + left[short]] - sums[short]).view(counter)
+    prints[short] = np.packbits(counts > left[short, None] // 2, axis=1, bitorder="little")
     return prints.view(np.uint16)
 
 
@@ -113,6 +117,9 @@ class _Fingerprints:
     def near(self, windows: np.ndarray) -> np.ndarray:
         """Distinct pairs (row, position) of fingerprints within the radius."""
         whole = windows.view(np.uint64)[:, 0]
+        if len(self.prints) <= FEW:
+            spots = [np.flatnonzero(np.bitwise_count(whole ^ own) <= RADIUS) for own in self.prints]
+            return np.stack([np.repeat(np.arange(len(spots)), list(map(len, spots))), np.concatenate(spots)], axis=1)
         found = []
         for block in range(BLOCKS):
             at = np.flatnonzero(self.listed[block][windows[:, block]])
@@ -140,18 +147,21 @@ def weighted_similarity(left: Counter, right: Counter) -> float:
 
 
 class _Index:
-    """Benchmark items by the length of the window that they are looked for with."""
+    """Benchmark items by their length in words, which is that of the window they are looked for with."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(item_id, words) for item_id, text in items if len(words := _hashed_words(text))]
         self.shingles = [_shingles(words) for _, words in self.items]
         by_width = defaultdict(list)
         for place, (_, words) in enumerate(self.items):
-            by_width[max(w for w in WINDOWS if w <= len(words))].append(place)
-        self.widths = {}
-        for width, places in sorted(by_width.items()):
-            prints = [_fingerprints(_running_sums(self.items[place][1][:width]), width) for place in places]
-            self.widths[width] = places, _Fingerprints(np.concatenate(prints))
+            by_width[len(words)].append(place)
+        # By the smallest counter that holds the width.
+        self.widths: dict[np.dtype, dict[int, tuple[list[int], _Fingerprints]]] = defaultdict(dict)
+        for width, places in by_width.items():
+            counter = np.min_scalar_type(width)
+            sums = [_running_sums(self.items[place][1], counter) for place in places]
+            prints = [_fingerprints(of_item, width, np.array([width]), counter) for of_item in sums]
+            self.widths[counter][width] = places, _Fingerprints(np.concatenate(prints))
 
     def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, float]]:
         """The best match of each item in each text: place of the text, item, first word, words, similarity."""
@@ -166,25 +176,27 @@ class _Index:
                 gathered, first, held = [], place, 0
 
     def _search(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, float]]:
-        ends = np.cumsum([len(words) for words in texts])
+        lengths = [len(words) for words in texts]
+        ends = np.cumsum(lengths)
         words = np.concatenate(texts)
+        left = np.repeat(ends, lengths) - np.arange(len(words))
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start in range(0, len(words), SPAN_WORDS):
-            # Spans overlap by a window less one word, so that every window lies in one of them.
-            sums = _running_sums(words[start : start + SPAN_WORDS + max(WINDOWS) - 1])
-            for width, (places, fingerprints) in self.widths.items():
-                if width >= sums.shape[1]:
-                    break
-                windows = _fingerprints(sums[:, : SPAN_WORDS + width], width)
-                for row, spot in fingerprints.near(windows).tolist():
-                    place, spot = places[row], start + spot
-                    text = int(np.searchsorted(ends, spot, "right"))
-                    if spot + width > ends[text]:
-                        continue  # The window runs over into the next text.
-                    passage = words[spot : min(spot + len(self.items[place][1]), ends[text])]
-                    likeness = weighted_similarity(self.shingles[place], _shingles(passage))
-                    if likeness >= MIN_SIMILARITY and likeness > best.get((text, place), (0.0, 0))[0]:
-                        best[text, place] = likeness, spot - int(ends[text]) + len(texts[text])
+        for counter, by_width in self.widths.items():
+            widths = [width for width in by_width if MIN_SIMILARITY * width <= max(lengths)]
+            for start in range(0, len(words) if widths else 0, SPAN_WORDS):
+                # Spans overlap by a window less one word, so that every window lies in one of them.
+                sums = _running_sums(words[start : start + SPAN_WORDS + max(widths) - 1], counter)
+                span = left[start : start + SPAN_WORDS]
+                for width in widths:
+                    places, fingerprints = by_width[width]
+                    for row, spot in fingerprints.near(_fingerprints(sums, width, span, counter)).tolist():
+                        if span[spot] < MIN_SIMILARITY * width:
+                            continue  # The text ends too soon.
+                        place, spot = places[row], start + spot
+                        text = int(np.searchsorted(ends, spot, "right"))
+                        likeness = weighted_similarity(self.shingles[place], _shingles(words[spot : min(spot + width, ends[text])]))
+                        if likeness >= MIN_SIMILARITY and likeness > best.get((text, place), (0.0, 0))[0]:
+                            best[text, place] = likeness, spot - int(ends[text]) + len(texts[text])
         for (text, place), (likeness, spot) in best.items():
             yield text, self.items[place][0], spot, len(self.items[place][1]), likeness
 
@@ -194,7 +206,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes documents (``doc_id``, ``text``) and items (``item_id``, ``text``); returns ``doc_id``,
     ``item_id``, ``first_word``, ``n_words``, ``similarity`` and ``_key``, the document's
-    ``document_key``. Words are compared in lower case without punctuation. Null texts and items
+    ``document_key``. Words are compared in lower case without punctuation. Each distinct length of an item costs one more look at every word. Null texts and items
     without words match nothing; repeated rows each give their matches. The documents are read once
     per 20,000 items, which are all that a task holds of the benchmark.
     """
