@@ -28,8 +28,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occurred before; ``n_chars`` follows the text."""
-    cut = drop_repeated_lines(docs).drop("n_removed_lines")
+    """Cut passages that occurred before; ``n_chars`` follows the text.
+
+    Documents of which no text is left are dropped.
+    """
+    cut = drop_repeated_lines(docs).where(r"n_removed_lines = 0 or text rlike '[^ \\t\\r\\n]'").drop("n_removed_lines")
     return cut.selectExpr(*["length(text) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns]).selectExpr(
         *[f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in docs.schema]
     )

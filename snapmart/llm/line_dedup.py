@@ -2,7 +2,8 @@
 
 Every three consecutive lines with text are hashed. Where a window occurs again, in the same or
 another document, the later occurrence is removed: the lines that its windows cover are merged
-and cut. The first occurrence, by document id and then position, stays. Column expressions only.
+and cut. The first occurrence, by document id and then position, stays. A text of one or two lines
+is one window of all its lines, compared with other such texts. Column expressions only.
 """
 
 from __future__ import annotations
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from snapmart.llm.storage import document_key, stored
 
-WINDOW = 3  # lines
-
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove later occurrences of repeated three-line windows from ``text``.
 
     Takes ``doc_id`` and ``text``; other columns are kept. Adds ``n_removed_lines`` (long). Lines
     are compared without surrounding white space; lines without text belong to no window and stay.
-    A null, an empty text and one of fewer than three lines stay as they are. Rows that repeat both
+    A text of fewer than three lines is cut where a text of the same lines came before. Null and empty
+    texts stay as they are. Rows that repeat both
     id and text are one document and get the same result.
     """
     keyed = docs.withColumn("_key", document_key())
@@ -29,15 +29,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     windows = (
         keyed.select("doc_id", "_key", lines.alias("lines"))
-        .where(F.size("lines") >= WINDOW)
+        .where(F.size("lines") > 0)
         .select(
             "doc_id",
             "_key",
             F.explode(
                 F.expr(
-                    "transform(sequence(0, size(lines) - 3), k -> struct("
-                    r"unhex(md5(concat_ws('\n', lines[k].l, lines[k+1].l, lines[k+2].l))) as hash,"
-                    " lines[k].i as first, lines[k+1].i as second, lines[k+2].i as third))"
+                    "transform(sequence(0, greatest(size(lines) - 3, 0)), k -> struct("
+                    r"unhex(md5(concat_ws('\n', lines[k].l, get(lines, k+1).l, get(lines, k+2).l))) as hash,"
+                    " lines[k].i as first, get(lines, k+1).i as second, get(lines, k+2).i as third))"
                 )
             ).alias("w"),
         )
