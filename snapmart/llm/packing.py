@@ -35,23 +35,27 @@ class WordTokens(dict):
     """Token ids of words, as bytes of little-endian 32-bit numbers; frequent words are encoded once.
 
     For tokenizers that drop white space, ignore case, and join neither what white space separates nor
-    a letter with the full stop or comma after it.
+    a letter with the full stop or comma after it. Special tokens, spelled ``<|name|>``, keep their case.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].lower().isalpha():
+        if "<|" in text:
+            ids = self._encoded(text)
+        elif text[-1] in ".," and text[-2:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._encoded(text)
         if len(word) <= LONGEST_KNOWN_WORD:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
