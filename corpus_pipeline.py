@@ -7,6 +7,7 @@ returns a DataFrame. ``run`` writes every stage's result as Parquet and reads it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.llm.decontamination import benchmark_matches
 from snapmart.llm.line_dedup import drop_repeated_lines
@@ -39,8 +40,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _chosen(docs, near_duplicate_groups(docs).where("not kept"), "left_anti")
+    """Keep one row of each group of near duplicates, one with the smallest id if there are ids."""
+    order = F.struct(F.isnull("doc_id"), "doc_id", "_key")
+    first = near_duplicate_groups(docs).groupBy("_group").agg(F.min_by("_key", order).alias("_key"))
+    # Repeated rows share their key.
+    return docs.withColumn("_key", document_key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

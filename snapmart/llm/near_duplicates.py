@@ -188,8 +188,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Group documents by links of Jaccard similarity of at least ``percent`` / 100.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id in the group) and ``kept`` (whether the row has that id), a row per input row, and
-    ``_key``, the row's ``document_key``. A set holds the distinct windows of ``width`` words, A-Z
+    smallest id in the group) and ``kept`` (whether the row has that id), a row per input row, with
+    ``_key``, the row's ``document_key``, and ``_group``, which names its group with or without ids. A set holds the distinct windows of ``width`` words, A-Z
     lower-cased; a shorter text is one window. Null texts and texts without words have empty sets
     and stand alone. Rows with a null id join the groups of their copies but represent none that has
     an id; in a group without any id, ``component_id`` is null and the rows are kept.
@@ -218,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         classes.select("digest", "doc_id")
         .join(labels, "digest", "left")
         .join(smallest, "component", "left")
-        .select("digest", F.coalesce("smallest", "doc_id").alias("component_id")),
+        .select("digest", F.coalesce("smallest", "doc_id").alias("component_id"), F.hex(F.coalesce("component", "digest")).alias("_group")),
         "component-ids",
     )
     return sets.join(named, "digest", "left").select(
@@ -227,4 +227,5 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.col("doc_id").eqNullSafe(F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))).alias("kept"),
         "_key",
+        F.coalesce("_group", "_key").alias("_group"),
     )

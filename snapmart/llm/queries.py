@@ -74,7 +74,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
-    return near_duplicate_groups(table(spark, folder, "documents"), width=3, percent=85).drop("_key")
+    return near_duplicate_groups(table(spark, folder, "documents"), width=3, percent=85).drop("_key", "_group")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
