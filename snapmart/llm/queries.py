@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ URL_RULES = [
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
-# First labels of sites that are known to carry advertising, gambling and other junk.
+# An example of a list of junk sites, by a label of their hosts. Give your own for real pages.
 JUNK_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
@@ -100,11 +101,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by the longest rule that fits, else by the list of junk sites."""
+def url_verdicts(spark: SparkSession, folder: str, junk_sites: Iterable[str] = JUNK_SITES) -> DataFrame:
+    """Allow or block every page: by the longest rule that fits, else by the list of junk sites.
+
+    The list has whole hosts, or single labels that stand for every host that has them.
+    """
     pages = url_filter.with_address(table(spark, folder, "pages").select("page_id", "url"))
     hosts = pages.select(F.col("host").alias("key")).distinct()
-    levels = url_filter.build_cascade(hosts.where(F.arrays_overlap(F.split("key", r"\."), F.lit(list(JUNK_SITES)))), hosts)
+    names = F.array_append(F.split("key", r"\."), F.col("key"))
+    junk = hosts.where(F.arrays_overlap(names, F.lit(list(junk_sites)).cast("array<string>")))
+    levels = url_filter.build_cascade(junk, hosts)
     listed = url_filter.is_listed(pages, "host", levels).withColumn("_rule", url_filter.matching_rule(URL_RULES))
     return listed.select(
         "page_id",
