@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import secrets, url_filter, web_archive
+from snapmart.llm import byte_pairs, secrets, url_filter, web_archive
+from snapmart.llm.collocations import collocations
 from snapmart.llm.decontamination import benchmark_matches
 from snapmart.llm.line_dedup import drop_repeated_lines
 from snapmart.llm.near_duplicates import near_duplicate_groups
@@ -119,3 +120,17 @@ def url_verdicts(spark: SparkSession, folder: str, junk_sites: Iterable[str] = J
         F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode them again, and report digests of both."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    tokens = byte_pairs.encoded(table(spark, folder, "documents"), tokenizer)
+    return byte_pairs.decoded(tokens, tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(table(spark, folder, "documents"))

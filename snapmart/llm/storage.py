@@ -1,12 +1,37 @@
-"""Intermediate tables in the shared folder, and the key that tells documents apart."""
+"""Intermediate tables in the shared folder, the key that tells documents apart, and helpers that tasks share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.session import fresh_folder
 
+Made = TypeVar("Made")
+
+
+def file_text(path: str) -> str:
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def per_process(spark: SparkSession, make: Callable[[str], Made], definition: str) -> Callable[[], Made]:
+    """A function that gives tasks ``make(definition)``, made once per Python process.
+
+    The process keeps a broadcast value from task to task, and with it what the object remembers.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def get() -> Made:
+        if "made" not in shared.value:
+            shared.value["made"] = make(shared.value["definition"])
+        return shared.value["made"]
+
+    return get
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
