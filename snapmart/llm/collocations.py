@@ -7,13 +7,15 @@ Lengths are thus counted side by side, and phrases with a rare part never.
 
 Tasks tell the phrases to count by two Bloom filters of bounded size, of all phrases that reached the
 threshold and of those that did so within the last round. A phrase let through by mistake is counted
-in vain, or once more in a shard that it was counted in already, which the tallies by shard tell.
+in vain. The counts of the last round's scans add up to at most all occurrences of a phrase, and to
+all of them once the phrase has been counted for a full round.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from snapmart.llm.words import mixed, word_hashes
 
 MIN_COUNT = 30
 LONGEST_PHRASE = 4
-SHARDS = 4
+SHARDS = 2
 # Bits of a filter for each phrase in it, and at most: 64 MB, beyond which more is counted in vain.
 BITS_PER_PHRASE = 32
 MAX_FILTER_BITS = 2**29
@@ -56,19 +58,21 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(language: str, words: list[bytes], first_round: bool, reached: np.ndarray, recent: np.ndarray) -> Iterator[list[bytes]]:
-    """The phrases to count now among words and full stops; with the words, one empty phrase for each."""
-    inside = np.array([word != b"." for word in words], bool)
+def _count_phrases(tally: Counter, language: str, words: list[bytes], first_round: bool, reached: np.ndarray, recent: np.ndarray) -> None:
+    """Count the phrases that are due among words and full stops; with the words, an empty phrase for each."""
+    keys, (stop,) = _first_keys(language, words), _first_keys(language, [b"."])
+    inside = keys != stop
     if first_round:
-        yield [word for word in words if word != b"."]
-        yield [b""] * int(inside.sum())
-    keys = first = _first_keys(language, words)
+        tally.update(words)
+        del tally[b"."]
+        tally[b""] += int(inside.sum())
+    first = keys
     # Where a phrase of the length at hand begins that reached the threshold, and did so lately.
     frequent, fresh = inside & _has(reached, keys), _has(recent, keys)
     for length in range(2, LONGEST_PHRASE + 1):
         frequent = frequent[:-1] & frequent[1:]
         active = frequent & (fresh[:-1] | fresh[1:])
-        yield [b" ".join(words[i : i + length]) for i in np.flatnonzero(active).tolist()]
+        tally.update([b" ".join(words[i : i + length]) for i in np.flatnonzero(active).tolist()])
         keys = _longer_keys(keys[:-1], first[length - 1 :])
         frequent, fresh = frequent & _has(reached, keys), _has(recent, keys)
 
@@ -97,8 +101,7 @@ def _counted(texts: DataFrame, first_round: bool, filters: np.ndarray) -> DataFr
                 while start < len(text):
                     end = text.find(b".", min(start + SPAN_BYTES, len(text) - 1)) + 1
                     words = text[start:end].replace(b".", b" . ").split()
-                    for phrases in _phrases(language, words, first_round, *shared.value):
-                        tallies.setdefault(language, Counter()).update(phrases)
+                    _count_phrases(tallies.setdefault(language, Counter()), language, words, first_round, *shared.value)
                     start = end
                     if sum(map(len, tallies.values())) > HELD_PHRASES:
                         yield from flush()
@@ -107,12 +110,12 @@ def _counted(texts: DataFrame, first_round: bool, filters: np.ndarray) -> DataFr
     return texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, found long")
 
 
-def _filters(tallies: DataFrame, since: int) -> np.ndarray | None:
+def _filters(frequent: DataFrame, since: int) -> np.ndarray | None:
     """Two filters: of all phrases that reached the threshold, and of those that did so from step ``since`` on.
 
     None where there are none of the latter.
     """
-    reached = tallies.where(f"reached is not null and length(phrase) > 0 and size(split(phrase, ' ')) < {LONGEST_PHRASE}")
+    reached = frequent.where(f"phrase != '' and size(split(phrase, ' ')) < {LONGEST_PHRASE}")
     count, recent = reached.select(F.count("*"), F.count_if(F.col("reached") >= since)).first()
     if not recent:
         return None
@@ -145,34 +148,26 @@ def _filters(tallies: DataFrame, since: int) -> np.ndarray | None:
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS) -> DataFrame:
     """Phrases of up to 4 words that occur ``min_count`` times in a language, as (``lang``, ``phrase``, ``count``).
 
-    Takes ``text`` and ``lang``, null languages being ``und``. The empty phrase counts all words.
+    Takes ``text`` and ``lang``, null languages being ``und``. The count of the empty phrase is that of all words.
     """
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     shard = F.pmod(F.xxhash64("text"), F.lit(shards))
-    columns = [f"in_{number}" for number in range(shards)]
-    tallies = docs.sparkSession.createDataFrame([], "lang string, phrase string, reached int, " + ", ".join(f"{c} long" for c in columns))
-    filters = np.zeros((2, BITMAP_BITS // 8), np.uint8)
-    step = 0
-    while filters is not None or step < shards:
-        if filters is None:
-            filters = np.zeros((2, BITMAP_BITS // 8), np.uint8)
-        found = _counted(texts.where(shard == step % shards), step < shards, filters)
-        own = columns[step % shards]
-        totals = (
-            tallies.unionByName(found, allowMissingColumns=True)
+    nothing = np.zeros((2, BITMAP_BITS // 8), np.uint8)
+    filters, scans, frequent = nothing, [], []
+    while filters is not None or len(scans) < shards:
+        step = len(scans)
+        found = _counted(texts.where(shard == step % shards), step < shards, nothing if filters is None else filters)
+        scans.append(stored(found, "phrase-scans"))
+        last_round = reduce(DataFrame.unionAll, scans[-shards:])
+        totals = last_round.groupBy("lang", "phrase").agg(F.sum("found").alias("count")).where(F.col("count") >= min_count)
+        frequent.append(stored(totals.withColumn("reached", F.lit(step)), "frequent-phrases"))
+        so_far = (
+            reduce(DataFrame.unionAll, frequent)
             .groupBy("lang", "phrase")
-            .agg(F.max("reached").alias("reached"), F.sum("found").alias("found"), *[F.max(c).alias(c) for c in columns])
-            .withColumn(own, F.coalesce(own, "found"))
-            .withColumn("count", sum(F.coalesce(c, F.lit(0)) for c in columns))
-            .withColumn("reached", F.coalesce("reached", F.when(F.col("count") >= min_count, step)))
+            .agg(F.max("count").alias("count"), F.min("reached").alias("reached"))
         )
-        if step >= shards - 1:
-            # Words are through; the rare ones are not needed any more.
-            totals = totals.where("reached is not null or contains(phrase, ' ') or phrase = ''")
-        tallies = stored(totals.select("lang", "phrase", "reached", "count", *columns), "phrase-tallies")
-        step += 1
-        filters = _filters(tallies, step - shards)
-    return tallies.where("reached is not null or phrase = ''").select("lang", "phrase", "count")
+        filters = _filters(so_far, step + 1 - shards)
+    return so_far.drop("reached")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = 2000) -> DataFrame:
