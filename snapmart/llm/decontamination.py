@@ -27,8 +27,6 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # Items that one pass over the documents looks for; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 20_000
-# Up to so many fingerprints, comparing each with every window is faster than looking up blocks.
-FEW = 12
 # Words whose windows are fingerprinted in one go, and words of whole texts gathered before that.
 SPAN_WORDS = 32_768
 # Windows fingerprinted at once, so that their counters stay in the processor's cache.
@@ -87,7 +85,7 @@ def _fingerprints(sums: np.ndarray, width: int, left: np.ndarray, counter: np.dt
     are then too short to be similar to an item have no meaning.
     """
     prints = np.zeros((len(left), 8), np.uint8)
-    whole = min(len(left), len(sums) - width)
+    whole = max(0, min(len(left), len(sums) - width))
     counts = np.empty((min(whole, CACHED_WINDOWS), sums.shape[1]), np.uint64)
     major = np.empty((len(counts), 64), bool)
     for at in range(0, whole, CACHED_WINDOWS):
@@ -117,9 +115,6 @@ class _Fingerprints:
     def near(self, windows: np.ndarray) -> np.ndarray:
         """Distinct pairs (row, position) of fingerprints within the radius."""
         whole = windows.view(np.uint64)[:, 0]
-        if len(self.prints) <= FEW:
-            spots = [np.flatnonzero(np.bitwise_count(whole ^ own) <= RADIUS) for own in self.prints]
-            return np.stack([np.repeat(np.arange(len(spots)), list(map(len, spots))), np.concatenate(spots)], axis=1)
         found = []
         for block in range(BLOCKS):
             at = np.flatnonzero(self.listed[block][windows[:, block]])

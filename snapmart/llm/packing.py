@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.storage import stored
+from snapmart.llm.storage import file_text, per_process, stored
 from snapmart.llm.words import words_of
 
 SEQUENCE_TOKENS = 2048
@@ -66,24 +65,17 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, words_of(text)))
 
 
-@lru_cache(maxsize=1)
-def word_tokens(definition: str) -> WordTokens:
-    """One for all tasks that a Python process works on."""
-    return WordTokens(definition)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Cut each document's token ids, followed by the end id, into full windows and a rest.
 
     Null texts count as empty. With ``with_ids`` the pieces carry their ``ids``. The tokenizer must be
     one that ``WordTokens`` suits.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+    tokens_of = per_process(docs.sparkSession, WordTokens, file_text(tokenizer_file))
     schema = PIECES + (", ids array<int>" if with_ids else "")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = word_tokens(definition)
+        tokens = tokens_of()
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         names = [column.split()[0] for column in schema.split(", ")]
         for batch in batches:

@@ -58,9 +58,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     ]
     return found.select(
         "doc_id",
-        *counts,
+        *counts[:-1],
         F.sha2(secrets.spelled(fixed), 256).alias("base_sha256"),
         secrets.spelled(F.col("secrets")).alias("spans"),
+        counts[-1],
     )
 
 

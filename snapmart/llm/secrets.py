@@ -124,7 +124,7 @@ def _kind(spans: Column, kind: int) -> Column:
 
 
 def _blanked(text: Column, spans: Column) -> Column:
-    """The text with each of the sorted spans written as blanks of the same length."""
+    """The text with each span written as blanks of the same length; spans are sorted and do not overlap."""
     return F.concat(
         F.concat_ws(
             "",
@@ -133,8 +133,8 @@ def _blanked(text: Column, spans: Column) -> Column:
                 lambda s, i: let(
                     F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(F.lit(0)),
                     lambda before: F.concat(
-                        F.substr(text, (before + 1).cast("int"), F.greatest(s["start"] - before, F.lit(0)).cast("int")),
-                        F.repeat(F.lit(" "), (s["end"] - F.greatest(s["start"], before)).cast("int")),
+                        F.substr(text, (before + 1).cast("int"), (s["start"] - before).cast("int")),
+                        F.repeat(F.lit(" "), (s["end"] - s["start"]).cast("int")),
                     ),
                 ),
             ),
@@ -143,6 +143,20 @@ def _blanked(text: Column, spans: Column) -> Column:
     )
 
 
+def _without_kind(text: Column, spans: Column, kind: int) -> Column:
+    return let(
+        F.filter(spans, lambda s: s["kind"] == kind),
+        lambda own: F.when(F.size(own) == 0, text).otherwise(let(text, lambda t: _blanked(t, own))),
+    )
+
+
+def _without_fixed(text: Column, spans: Column) -> Column:
+    """The text with all spans of the fixed formats blanked: kind by kind, since those of one kind do not overlap."""
+    for kind in range(KINDS.index("random")):
+        text = _without_kind(text, spans, kind)
+    return text
+
+
 def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """Add ``secrets`` to documents: an array of (start, kind, end) over the whole ``text``.
 
@@ -166,7 +180,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, min_log_ratio: float = MIN_
         match_spans(F.col("_rest"), RUN), lambda s: log_ratio(s["match"], model) >= min_log_ratio
     )
     return (
-        fixed.withColumn("_rest", F.when(F.size("secrets") > 0, _blanked(text, F.col("secrets"))).otherwise(text))
+        fixed.withColumn("_rest", F.when(F.size("secrets") > 0, _without_fixed(text, F.col("secrets"))).otherwise(text))
         .withColumn("_random", _kind(random, 3))
         .withColumn("secrets", F.array_sort(F.concat("secrets", "_random")))
         .drop("_rest", "_random")
