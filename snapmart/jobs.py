@@ -9,6 +9,7 @@ current copies. Jobs that write (the lake, staging and warehouse jobs) write und
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -17,8 +18,20 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.expressions import STAGED_ENDPOINTS
 from snapmart.operators import bracket
-from snapmart.plans import dashboard, history, leaders, models, quality, records
-from snapmart.session import configure, fresh_folder
+from snapmart.plans import (
+    catalog,
+    dashboard,
+    history,
+    leaders,
+    model_checks,
+    models,
+    publishing,
+    quality,
+    ratings,
+    records,
+    squads,
+)
+from snapmart.session import configure, fresh_folder, saved, work_root
 from snapmart.sources import feed as feed_source
 from snapmart.sources import lake
 
@@ -152,9 +165,37 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_staging(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+    """The actions that brought staging, at ``staging`` or a new folder, in line with the lake."""
+    wh = _wh(spark, data_dir)
+    ledger = feed_source.read_staged_keys(spark, data_dir)
+    docs = feed_source.documents(spark, wh.feed, with_doc=False)
+    return lake.reconcile_staging(spark, docs, staging or fresh_folder(spark, "staging"), ledger)
+
+
+def archive_changes(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Each run of equal documents once, archived at ``archive`` or in a new folder."""
+    return lake.archive_changes(spark, scan_raw_json(spark, data_dir), archive or fresh_folder(spark, "changes"))
+
+
+def publish_answers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The daily run for a feed folder. Without ``root``, its tables lie under the work root, one place per feed folder."""
+    configure(spark)
+    root = root or f"{work_root(spark)}/published/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    return publishing.publish_answers(
+        spark, feed_source.read_feed(spark, data_dir), feed_source.read_pins(spark, data_dir), root
+    )
+
+
 # ---------------------------------------------------------------- models
 
 
+def check_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed key and reference tests of the seven models; each model is computed once."""
+    wh = _wh(spark, data_dir)
+    return model_checks.check_models({name: saved(getattr(wh, name), f"checked/{name}") for name in models.MODEL_NAMES})
+
+
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir, "teams", "standings").dim_teams
 
@@ -217,9 +258,17 @@ def payload_type_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payload_type_anomalies(_wh(spark, data_dir, "matches", "standings", "teams", "scorers").docs)
 
 
+def payload_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.payload_catalog(scan_raw_json(spark, data_dir))
+
+
 # ---------------------------------------------------------------- history
 
 
+def squad_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return squads.squad_history(_wh(spark, data_dir, "teams").docs)
+
+
 def latest_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_match_state(_wh(spark, data_dir, "matches").docs)
 
@@ -269,6 +318,10 @@ def matches_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFA
 # ---------------------------------------------------------------- records
 
 
+def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_strengths(_wh(spark, data_dir, "matches").fct_matches)
+
+
 def team_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.team_match_records(_wh(spark, data_dir, "matches").fct_matches)
 
@@ -453,8 +506,6 @@ def shared(wh: Warehouse) -> Warehouse:
     The checkpoints also cut the lineage, so a lost executor recomputes from a checkpoint and not
     from the lake.
     """
-    from snapmart.session import work_root
-
     work_root(wh.spark)
     # The answers read the parsed value only; leaving the raw text out halves what is written.
     wh.docs = wh.docs.drop("raw").checkpoint(eager=True)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects. Snapshot keys and kick-off times are UTC, and the duplicate-key
 # setting lets a document that repeats a key validate, keeping the last value as JSON readers do.
@@ -66,3 +66,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a table of its own under the work root and read it back.
+
+    The result does not depend on the executors that computed it, and is computed once.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -172,6 +172,11 @@ def validated(copies: DataFrame) -> DataFrame:
     )
 
 
+def parsed(docs: DataFrame) -> DataFrame:
+    """Add ``doc`` to documents whose ``raw`` text is known to be valid."""
+    return docs.withColumn("doc", F.parse_json("raw"))
+
+
 def documents(
     spark: SparkSession,
     feed: DataFrame,
@@ -199,6 +204,17 @@ def scan_raw_json(spark: SparkSession, feed: DataFrame) -> DataFrame:
     return documents(spark, feed, with_doc=False).select(*DOCUMENT_COLUMNS)
 
 
+def invalid_reason() -> Column:
+    """Why a routed copy with its ``content`` is no document; null if it is one."""
+    known = F.col("endpoint").isin(list(STAGED_ENDPOINTS))
+    return (
+        F.when(F.col("n_segments") < 3, F.lit("bad_path"))
+        .when(~known | F.col("endpoint").isNull(), F.lit("unknown_endpoint"))
+        .when(F.col("content").rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
+        .when(~is_one_value(wrapped_json(F.col("content"))), F.lit("invalid_json"))
+    )
+
+
 def quarantine_invalid_files(spark: SparkSession, feed: DataFrame) -> DataFrame:
     """Every path whose current copy is not a document, with the first reason that applies.
 
@@ -207,14 +223,7 @@ def quarantine_invalid_files(spark: SparkSession, feed: DataFrame) -> DataFrame:
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     copies = current_copies(feed, endpoints=None)
-    known = F.col("endpoint").isin(list(STAGED_ENDPOINTS))
-    reason = (
-        F.when(F.col("n_segments") < 3, F.lit("bad_path"))
-        .when(~known | F.col("endpoint").isNull(), F.lit("unknown_endpoint"))
-        .when(F.col("content").rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
-        .when(~is_one_value(wrapped_json(F.col("content"))), F.lit("invalid_json"))
-    )
-    return copies.select("path", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return copies.select("path", "landed_at", invalid_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def route_endpoint(feed: DataFrame) -> DataFrame:
