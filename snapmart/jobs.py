@@ -130,7 +130,8 @@ def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_source.quarantine_invalid_files(configure(spark), feed_source.read_feed(spark, data_dir))
+    """The list of files that cannot be staged, written to a table and read back."""
+    return saved(feed_source.quarantine_invalid_files(configure(spark), feed_source.read_feed(spark, data_dir)), "quarantine")
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,5 +68,9 @@ def top_k_names(df: DataFrame, by: Sequence[str], name: str, metric: str, k: int
 
 
 def joined_names(df: DataFrame, by: Sequence[str], name: str, alias: str = "names") -> DataFrame:
-    """The group's names joined with ', ' in binary order; meant for tied leaders, a few per group."""
-    return df.groupBy(*by).agg(F.array_join(F.array_sort(F.collect_list(name)), ", ").alias(alias))
+    """The group's names joined with ', ' in binary order; meant for tied leaders, a few per group.
+
+    Null names are left out; without any other name the result is null.
+    """
+    names = F.array_join(F.array_sort(F.collect_list(name)), ", ")
+    return df.groupBy(*by).agg(F.when(F.count(name) > 0, names).alias(alias))

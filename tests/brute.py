@@ -981,7 +981,10 @@ def fact_summary(scorers, standings, teams, players, matches, referees, pins):
 
 def standings_movement(standings):
     groups = defaultdict(list)
-    for r in standings:
+    once = {}
+    for r in sorted(standings, key=lambda r: (r[3] is None, r[3] or 0, r[4] is None, r[4] or 0)):
+        once.setdefault((r[0], r[2], r[1]), r)
+    for r in once.values():
         groups[(r[0], r[2])].append(r)
     out = []
     for (c, t), rows in groups.items():
