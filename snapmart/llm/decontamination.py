@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.storage import document_key
+from snapmart.llm.storage import document_key, per_process
 from snapmart.llm.words import KNOWN_WORDS, LONGEST_KNOWN_WORD
 
 RADIUS = 7
@@ -48,20 +48,17 @@ class _TokenHashes(dict):
     """64-bit hashes, as bytes, of the plain words in each white-space separated token."""
 
     def __missing__(self, token: str) -> bytes:
-        hashes = b"".join([blake2b(word, digest_size=8).digest() for word in plain_words(token)])
+        words = [token.lower().encode()] if token.isascii() and token.isalnum() else plain_words(token)
+        hashes = b"".join([blake2b(word, digest_size=8).digest() for word in words])
         if len(token) <= LONGEST_KNOWN_WORD:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
             self[token] = hashes
         return hashes
 
-
-_HASHES = _TokenHashes()
-
-
-def _hashed_words(text: str | None) -> np.ndarray:
-    """The 64-bit hash of each plain word of a text."""
-    return np.frombuffer(b"".join(map(_HASHES.__getitem__, (text or "").split())), "<u8")
+    def of_text(self, text: str | None) -> np.ndarray:
+        """The 64-bit hash of each plain word of a text."""
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), "<u8")
 
 
 def _running_sums(hashes: np.ndarray, counter: np.dtype) -> np.ndarray:
@@ -114,6 +111,12 @@ class _Fingerprints:
 
     def near(self, windows: np.ndarray) -> np.ndarray:
         """Distinct pairs (row, position) of fingerprints within the radius."""
+        # Few windows have any listed block; only those are looked at further.
+        listed = self.listed[0].take(windows[:, 0], mode="wrap")
+        for block in range(1, BLOCKS):
+            listed |= self.listed[block].take(windows[:, block], mode="wrap")
+        places = np.flatnonzero(listed)
+        windows = windows[places]
         whole = windows.view(np.uint64)[:, 0]
         found = []
         for block in range(BLOCKS):
@@ -124,7 +127,7 @@ class _Fingerprints:
             within = np.arange(len(spots)) - np.repeat(np.cumsum(counts) - counts, counts)
             rows = self.rows[block][np.repeat(first, counts) + within]
             close = np.bitwise_count(whole[spots] ^ self.prints[rows]) <= RADIUS
-            found.append(np.stack([rows[close], spots[close]], axis=1))
+            found.append(np.stack([rows[close], places[spots[close]]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -145,7 +148,8 @@ class _Index:
     """Benchmark items by their length in words, which is that of the window they are looked for with."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, words) for item_id, text in items if len(words := _hashed_words(text))]
+        self.hashes = _TokenHashes()
+        self.items = [(item_id, words) for item_id, text in items if len(words := self.hashes.of_text(text))]
         self.shingles = [_shingles(words) for _, words in self.items]
         by_width = defaultdict(list)
         for place, (_, words) in enumerate(self.items):
@@ -163,7 +167,7 @@ class _Index:
         gathered: list[np.ndarray] = []
         first = held = 0
         for place, text in enumerate(texts, 1):
-            gathered.append(_hashed_words(text))
+            gathered.append(self.hashes.of_text(text))
             held += len(gathered[-1])
             if place == len(texts) or held > GATHERED_WORDS:
                 for number, *match in self._search(gathered):
@@ -213,8 +217,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for number in range(passes):
         block = [tuple(row) for row in items.where(part == number).collect()]
 
-        def search(batches: Iterator[pd.DataFrame], block: list = block) -> Iterator[pd.DataFrame]:
-            index = _Index(block)
+        index_of = per_process(docs.sparkSession, _Index, block)
+
+        def search(batches: Iterator[pd.DataFrame], index_of: Callable[[], _Index] = index_of) -> Iterator[pd.DataFrame]:
+            index = index_of()
             for batch in batches:
                 names = ["text", "item_id", "first_word", "n_words", "similarity"]
                 matches = pd.DataFrame(index.matches(batch["text"].tolist()), columns=names)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snapmart.session import fresh_folder
 
+Given = TypeVar("Given")
 Made = TypeVar("Made")
 
 
@@ -18,7 +19,7 @@ def file_text(path: str) -> str:
         return file.read()
 
 
-def per_process(spark: SparkSession, make: Callable[[str], Made], definition: str) -> Callable[[], Made]:
+def per_process(spark: SparkSession, make: Callable[[Given], Made], definition: Given) -> Callable[[], Made]:
     """A function that gives tasks ``make(definition)``, made once per Python process.
 
     The process keeps a broadcast value from task to task, and with it what the object remembers.
