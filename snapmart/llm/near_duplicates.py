@@ -6,8 +6,10 @@ also folded into a parity bitmap, an odd sketch: the population count of two ske
 estimates a high similarity closely, so that few full sets have to be fetched and compared.
 
 A group of many near copies shares most bands. Its classes are therefore not paired with one
-another: each is compared with a few leaders of the band, and only classes that these links leave
-in different components are then compared across components. No link between components is lost.
+another: each is compared with two leaders of the band. Where that leaves a band with several
+components, its classes are described by how they differ from what most of their neighbourhood
+has in common. Close ones are linked through the most central class; for all others, similarity
+demands a number of shared differences, and edits are rarely shared. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -30,9 +32,14 @@ ROWS = 4
 # with a chance of 4 in 10 million.
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8  # of 64 bits
-# Sketches estimate within about 0.05; pairs this far below the threshold are still confirmed.
+# Sketches estimate with a standard error of about 0.045. Pairs this far below the threshold are
+# still confirmed, so that a sketch misses a link no more often than the bands do.
 SKETCH_MARGIN = 0.25
 
+# Differences from a neighbourhood, as a share of the set's size, are told apart in steps of 1 / 20.
+STEPS = 20
+TOP_STEP = 40
+
 SKETCHES = "doc_id long, _key string, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
 _SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -104,16 +111,16 @@ def _alike(percent: int) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose full shingle sets are similar enough."""
+def _full_sets(digests: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of the classes named by ``digest``."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for digest, text in batch.itertuples(index=False):
                 yield pd.DataFrame({"digest": [digest], "shingles": [_shingles(text, width).view(np.int64)]})
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(classes, "digest").select("digest", "_key")
-    sets = stored(
+    needed = digests.select("digest").distinct().join(classes, "digest").select("digest", "_key")
+    return stored(
         docs.select(document_key().alias("_key"), "text")
         .join(needed, "_key")
         .select("digest", "text")
@@ -121,10 +128,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int
         .dropDuplicates(["digest"]),
         "full-sets",
     )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose full shingle sets are similar enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return stored(
-        pairs.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
+        pairs.join(sets.select("digest", "shingles").toDF("a", "set_a"), "a")
+        .join(sets.select("digest", "shingles").toDF("b", "set_b"), "b")
         .withColumn("shared", shared)
         .where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
         .select("a", "b"),
@@ -132,6 +143,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int
     )
 
 
+def _sifted(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sizes and sketches allow a link."""
+    sketches = classes.select("digest", "n_shingles", "sketch")
+    return stored(
+        pairs.join(sketches.alias("a"), F.col("a") == F.col("a.digest"))
+        .join(sketches.alias("b"), F.col("b") == F.col("b.digest"))
+        .where(_alike(percent))
+        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")),
+        "sifted-pairs",
+    )
+
+
 def _leader_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Each class with the leaders of its bands: the smallest and the largest digest in each."""
     leaders = stored(
@@ -145,43 +168,103 @@ def _leader_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
         .select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b"))
         .distinct()
     )
-    sketches = classes.select("digest", "n_shingles", "sketch")
-    return stored(
-        pairs.join(sketches.alias("a"), F.col("a") == F.col("a.digest"))
-        .join(sketches.alias("b"), F.col("b") == F.col("b.digest"))
-        .where(_alike(percent))
-        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")),
-        "leader-pairs",
-    )
+    return _sifted(pairs, classes, percent)
 
 
-def _pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Candidates in one band but in different components.
+def _neighbourhoods(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The classes of bands that hold several components, as (``digest``, ``hood``).
 
-    In each band the largest component is set against the others, never against itself.
+    Classes that share such a band are in one neighbourhood.
     """
-    placed = members.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "band", "digest", F.coalesce("component", "digest").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").count()
-    mixed_bands = stored(
-        sizes.groupBy("band")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
-        .select("band", "main"),
+    placed = members.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+        "component", F.coalesce("component", "digest")
+    )
+    apart = stored(
+        placed.groupBy("band")
+        .agg(F.min("digest").alias("a"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high")
+        .select("band", "a"),
         "mixed-bands",
     )
-    placed = stored(
-        placed.join(mixed_bands, "band").join(classes.select("digest", "n_shingles", "sketch"), "digest"), "mixed-members"
+    return component_labels(members.join(apart, "band").select("a", F.col("digest").alias("b"))).toDF("digest", "hood")
+
+
+def _differences(sets: DataFrame) -> DataFrame:
+    """How each class differs from the shingles that over half of its neighbourhood has.
+
+    Takes and returns ``digest``, ``hood`` and ``shingles``, adds the ``difference``.
+    """
+    sizes = sets.groupBy("hood").agg(F.count("*").alias("classes"))
+    common = stored(
+        sets.select("hood", F.explode("shingles").alias("shingle"))
+        .groupBy("hood", "shingle")
+        .count()
+        .join(sizes, "hood")
+        .where("2 * count > classes")
+        .groupBy("hood")
+        .agg(F.collect_list("shingle").alias("common")),
+        "common-shingles",
     )
-    others = placed.where("component != main")
-    return stored(
-        others.alias("a")
-        .join(placed.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component")) & _alike(percent))
-        .select(F.least("a.digest", "b.digest").alias("a"), F.greatest("a.digest", "b.digest").alias("b"))
-        .distinct(),
-        "pairs-across",
+    usual = F.coalesce("common", F.array().cast("array<long>"))
+    difference = F.concat(F.array_except("shingles", usual), F.array_except(usual, "shingles"))
+    return stored(sets.join(common, "hood", "left").withColumn("difference", difference).drop("common"), "differences")
+
+
+def _links_within(hoods: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Certain links and candidate pairs, (a, b) each, that together connect all similar classes.
+
+    Takes the result of ``_differences``. Let two sets of sizes m and n have differences of sizes
+    d and e, of which x are shared. Then they are similar enough exactly if 2 (100 + percent) x is
+    at least the sum of their scores, a score being (100 + percent) d - (100 - percent) m. If the
+    sum is not positive the two are linked for certain, and so is each of them with the class of
+    the lowest score, the centre. Other pairs must share x differences, so that the rarest one they share
+    stands before the last x - 1 of either, in order of rarity: only those are joined.
+    """
+    both, rest = 100 + percent, 100 - percent
+    scored = hoods.select("hood", "digest", F.size("shingles").alias("n"), F.size("difference").alias("apart")).withColumn(
+        "score", both * F.col("apart").cast("long") - rest * F.col("n")
+    )
+    centres = stored(scored.groupBy("hood").agg(F.min(F.struct("score", "digest")).alias("centre")), "centres")
+    scored = scored.join(centres, "hood").withColumn("outside", F.col("score") + F.col("centre.score") > 0)
+    certain = scored.where("not outside and digest != centre.digest").select("digest", "centre.digest").toDF("a", "b")
+
+    each = hoods.select("hood", "digest", F.explode("difference").alias("shingle"))
+    repeated = stored(each.groupBy("hood", "shingle").count().where("count > 1"), "repeated-differences")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    ordered = each.join(repeated, ["hood", "shingle"]).groupBy("digest").agg(rarest_first.alias("repeated"))
+
+    # The least score of a partner whose difference is at least ``theirs`` steps of its size, and the
+    # number of differences to share with it. Sizes of similar sets are at most ``percent`` apart.
+    slope = f"({both} * theirs / {STEPS} - {rest})"
+    least = f"n * {slope} * if({slope} > 0, {percent} / 100, 100 / {percent})"
+    needed = f"greatest(1, ceil((score + {least}) / {2 * both} - 0.001))"
+    joinable = stored(
+        scored.join(ordered, "digest")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(TOP_STEP))).alias("theirs"))
+        .withColumn("needed", F.expr(needed))
+        .where(f"theirs = {TOP_STEP} or needed <= (theirs + 1) * n * 100 / {percent} / {STEPS}")
+        # Differences that no other class has come first; they cannot be shared.
+        .withColumn("length", F.expr("cast(size(repeated) - needed + 1 as int)"))
+        .where("length > 0")
+        .select(
+            "digest",
+            "hood",
+            "outside",
+            F.expr(f"cast(least({TOP_STEP}, apart * {STEPS} div n) as int)").alias("mine"),
+            "theirs",
+            F.explode(F.slice("repeated", F.lit(1), F.col("length"))).alias("shingle"),
+        ),
+        "rare-differences",
+    )
+    left, right = joinable.where("outside").alias("l"), joinable.alias("r")
+    same = [F.col(f"l.{x}") == F.col(f"r.{y}") for x, y in (("hood", "hood"), ("shingle", "shingle"), ("mine", "theirs"), ("theirs", "mine"))]
+    candidates = (
+        left.join(right, same)
+        .where("l.digest < r.digest or (l.digest > r.digest and not r.outside)")
+        .select(F.least("l.digest", "r.digest").alias("a"), F.greatest("l.digest", "r.digest").alias("b"))
+        .distinct()
     )
+    return certain, candidates
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -206,13 +289,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "shingle-classes",
     )
     members = classes.select("digest", F.explode("bands").alias("band"))
-    links = _confirmed(_leader_pairs(members, classes, percent), docs, classes, width, percent)
-    across = _pairs_across(members, classes, component_labels(links), percent)
-    if not across.isEmpty():
-        links = links.unionAll(_confirmed(across, docs, classes, width, percent))
+    pairs = _leader_pairs(members, classes, percent)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("digest"))
+    links = _confirmed(pairs, _full_sets(paired, docs, classes, width), percent)
+    hoods = _neighbourhoods(members, component_labels(links))
+    if not hoods.isEmpty():
+        described = _differences(_full_sets(hoods, docs, classes, width).join(hoods, "digest"))
+        certain, candidates = _links_within(described, percent)
+        links = links.unionAll(certain).unionAll(_confirmed(_sifted(candidates, classes, percent), described, percent))
     labels = component_labels(links).withColumnRenamed("node", "digest")
     grouped = labels.join(classes.select("digest", "doc_id"), "digest")
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    smallest = stored(grouped.groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest-ids")
     # Classes without links are their own component.
     named = stored(
         classes.select("digest", "doc_id")
