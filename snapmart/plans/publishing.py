@@ -100,7 +100,8 @@ ANSWERS = (
 def publish_answers(spark: SparkSession, feed: DataFrame, pins: DataFrame, root: str) -> DataFrame:
     """Bring models and answers under ``root`` up to date; returns the rows stored per answer and competition."""
     load_new_files(spark, feed, root)
-    state = _state(landed_files(spark, root).select("path", "landed_at"), pins).first()
+    made_from = _state(landed_files(spark, root).select("path", "landed_at"), pins)
+    state = made_from.first()
     published = read_table(spark, f"{root}/state").first() if committed_places(spark, f"{root}/state") else None
     if state != published:
         files = current_files(spark, root)
@@ -112,7 +113,7 @@ def publish_answers(spark: SparkSession, feed: DataFrame, pins: DataFrame, root:
         models = {name: materialize_table(spark, built[name], f"{root}/models/{name}") for name in MODEL_NAMES}
         for name, answer in page_answers(models, pins).items():
             materialize_table(spark, answer, f"{root}/answers/{name}")
-        materialize_table(spark, spark.createDataFrame([state]), f"{root}/state")
+        materialize_table(spark, spark.createDataFrame([state], made_from.schema), f"{root}/state")
     counts = [
         read_table(spark, f"{root}/answers/{name}").groupBy("competition_code").agg(F.count("*").alias("n_rows"))
         .select(F.lit(name).alias("answer"), "competition_code", "n_rows")
