@@ -9,6 +9,10 @@ Tasks tell the phrases to count by two Bloom filters of bounded size, of all phr
 threshold and of those that did so within the last round. A phrase let through by mistake is counted
 in vain. The counts of the last round's scans add up to at most all occurrences of a phrase, and to
 all of them once the phrase has been counted for a full round.
+
+Most phrases to count turn out to be rare, so texts become 64-bit keys once, a key per word, and the
+scans count keys. Phrases that share a key can only seem too frequent; a last look at the texts
+spells out and counts those that are left.
 """
 
 from __future__ import annotations
@@ -33,9 +37,13 @@ BITS_PER_PHRASE = 32
 MAX_FILTER_BITS = 2**29
 BITMAP_BITS = 8 * 4096  # of Spark's bitmap functions
 
-# Text worked on at once, and phrases counted in a task before they are passed on.
+# Text worked on at once, and phrases and keys that a task holds before they are passed on.
 SPAN_BYTES = 1 << 21
 HELD_PHRASES = 400_000
+HELD_KEYS = 2_000_000
+# Word keys stored in a row, or up to the next end of a phrase, and worked on at once.
+ROW_KEYS = 512
+SPAN_KEYS = 1 << 18
 
 NO_LANGUAGE = "und"
 # Phrases do not reach across these characters; they become full stops, which words cannot hold.
@@ -44,7 +52,9 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghij
 
 
 def _first_keys(language: str, words: list[bytes]) -> np.ndarray:
-    return mixed(word_hashes(words) + word_hashes([language.encode()]))
+    """A key for each word, which depends on the language, and 0 for full stops."""
+    hashes = word_hashes([*words, b"."])
+    return np.where(hashes == hashes[-1], np.uint64(0), mixed(hashes + word_hashes([language.encode()])))[:-1]
 
 
 def _longer_keys(keys: np.ndarray, last_words: np.ndarray) -> np.ndarray:
@@ -58,28 +68,84 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _count_phrases(tally: Counter, language: str, words: list[bytes], first_round: bool, reached: np.ndarray, recent: np.ndarray) -> None:
-    """Count the phrases that are due among words and full stops; with the words, an empty phrase for each."""
-    keys, (stop,) = _first_keys(language, words), _first_keys(language, [b"."])
-    inside = keys != stop
-    if first_round:
-        tally.update(words)
-        del tally[b"."]
-        tally[b""] += int(inside.sum())
-    first = keys
-    # Where a phrase of the length at hand begins that reached the threshold, and did so lately.
-    frequent, fresh = inside & _has(reached, keys), _has(recent, keys)
-    for length in range(2, LONGEST_PHRASE + 1):
-        frequent = frequent[:-1] & frequent[1:]
-        active = frequent & (fresh[:-1] | fresh[1:])
-        tally.update([b" ".join(words[i : i + length]) for i in np.flatnonzero(active).tolist()])
-        keys = _longer_keys(keys[:-1], first[length - 1 :])
-        frequent, fresh = frequent & _has(reached, keys), _has(recent, keys)
-
-
-def _counted(texts: DataFrame, first_round: bool, filters: np.ndarray) -> DataFrame:
-    """Occurrences of the phrases to count, summed up within each task, as (``lang``, ``phrase``, ``found``)."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of all texts with a full stop wherever phrases end, as (language, words) of bounded size."""
+    for batch in batches:
+        by_language: dict[str, list[bytes]] = {}
+        for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            by_language.setdefault(language, []).append(text.encode())
+        for language, parts in by_language.items():
+            text = b".".join(parts).translate(_PLAIN) + b"."
+            start = 0
+            while start < len(text):
+                end = text.find(b".", min(start + SPAN_BYTES, len(text) - 1)) + 1
+                yield language, text[start:end].replace(b".", b" . ").split()
+                start = end
+
+
+def _keys_by_length(first: np.ndarray, reached: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the keys of the phrases from each word on, and whether all their parts reached the threshold."""
+    keys, possible = first, first != 0
+    for length in range(1, LONGEST_PHRASE + 1):
+        yield keys, possible
+        frequent = possible & _has(reached, keys)
+        possible = frequent[:-1] & frequent[1:]
+        keys = _longer_keys(keys[:-1], first[length:])
+
+
+def _word_keys(texts: DataFrame) -> DataFrame:
+    """The keys of all words, in rows that end where phrases do."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, words in _passages(batches):
+            keys = _first_keys(language, words)
+            ends = np.flatnonzero(keys == 0) + 1
+            cuts = np.unique(ends[np.searchsorted(ends, np.arange(ROW_KEYS, len(keys), ROW_KEYS))])
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in np.split(keys, cuts) if len(row)], pa.binary())], ["keys"])
+
+    return texts.select("lang", "text").mapInArrow(encode, "keys binary")
+
+
+def _counted_keys(word_keys: DataFrame, first_round: bool, filters: np.ndarray) -> DataFrame:
+    """Occurrences of the phrases to count, summed up within each task, as (``length``, ``key``, ``found``)."""
+    shared = word_keys.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached, recent = shared.value
+        held: dict[int, list[np.ndarray]] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for length, parts in held.items():
+                keys, found = np.unique(np.concatenate(parts), return_counts=True)
+                columns = [np.full(len(keys), length, np.int8), keys.view(np.int64), found.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["length", "key", "found"])
+            held.clear()
+
+        for batch in batches:
+            rows = batch.column(0).to_pylist()
+            spans = np.cumsum([len(row) for row in rows]) // (8 * SPAN_KEYS)
+            for span in np.unique(spans):
+                start, end = np.searchsorted(spans, [span, span + 1])
+                fresh = None
+                for length, (keys, due) in enumerate(_keys_by_length(np.frombuffer(b"".join(rows[start:end]), np.uint64), reached), 1):
+                    if fresh is not None:
+                        due = due & (fresh[:-1] | fresh[1:])
+                    if length > 1 or first_round:
+                        held.setdefault(length, []).append(keys[due])
+                    fresh = _has(recent, keys)
+                if sum(len(keys) for parts in held.values() for keys in parts) > HELD_KEYS:
+                    yield from flush()
+        yield from flush()
+
+    return word_keys.mapInArrow(count, "length byte, key long, found long")
+
+
+def _counted_phrases(texts: DataFrame, reached: np.ndarray) -> DataFrame:
+    """Occurrences of the phrases in a filter, summed up within each task, as (``lang``, ``phrase``, ``found``).
+
+    An empty phrase stands for every word.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies: dict[str, Counter] = {}
@@ -91,53 +157,33 @@ def _counted(texts: DataFrame, first_round: bool, filters: np.ndarray) -> DataFr
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "found"])
             tallies.clear()
 
-        for batch in batches:
-            by_language: dict[str, list[bytes]] = {}
-            for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                by_language.setdefault(language, []).append(text.encode())
-            for language, parts in by_language.items():
-                text = b".".join(parts).translate(_PLAIN) + b"."
-                start = 0
-                while start < len(text):
-                    end = text.find(b".", min(start + SPAN_BYTES, len(text) - 1)) + 1
-                    words = text[start:end].replace(b".", b" . ").split()
-                    _count_phrases(tallies.setdefault(language, Counter()), language, words, first_round, *shared.value)
-                    start = end
-                    if sum(map(len, tallies.values())) > HELD_PHRASES:
-                        yield from flush()
+        for language, words in _passages(batches):
+            tally = tallies.setdefault(language, Counter())
+            for length, (keys, possible) in enumerate(_keys_by_length(_first_keys(language, words), shared.value), 1):
+                if length == 1:
+                    tally[b""] += int(possible.sum())
+                places = np.flatnonzero(possible & _has(shared.value, keys)).tolist()
+                tally.update([b" ".join(words[i : i + length]) for i in places] if length > 1 else [words[i] for i in places])
+            if sum(map(len, tallies.values())) > HELD_PHRASES:
+                yield from flush()
         yield from flush()
 
     return texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, found long")
 
 
 def _filters(frequent: DataFrame, since: int) -> np.ndarray | None:
-    """Two filters: of all phrases that reached the threshold, and of those that did so from step ``since`` on.
+    """Two filters: of all keys that reached the threshold, and of those that did so from step ``since`` on.
 
     None where there are none of the latter.
     """
-    reached = frequent.where(f"phrase != '' and size(split(phrase, ' ')) < {LONGEST_PHRASE}")
-    count, recent = reached.select(F.count("*"), F.count_if(F.col("reached") >= since)).first()
+    count, recent = frequent.select(F.count("*"), F.count_if(F.col("reached") >= since)).first()
     if not recent:
         return None
     bits = min(max(BITMAP_BITS, 1 << (count * BITS_PER_PHRASE).bit_length()), MAX_FILTER_BITS)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.empty(len(batch), np.uint64)
-            for row, (language, phrase) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-                first, *others = np.split(_first_keys(language, phrase.encode().split(b" ")), range(1, phrase.count(" ") + 1))
-                for key in others:
-                    first = _longer_keys(first, key)
-                keys[row] = first[0]
-            place = pa.array((keys & np.uint64(bits - 1)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([place, batch.column(2)], ["place", "reached"])
-
-    position = F.col("place") % BITMAP_BITS
-    bitmaps = (
-        reached.select("lang", "phrase", "reached")
-        .mapInArrow(places, "place long, reached int")
-        .groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("number"))
-        .agg(F.bitmap_construct_agg(position).alias("all"), F.bitmap_construct_agg(F.when(F.col("reached") >= since, position)).alias("recent"))
+    place = F.col("key").bitwiseAND(F.lit(bits - 1).cast("long"))
+    position = place % BITMAP_BITS
+    bitmaps = frequent.groupBy(F.floor(place / BITMAP_BITS).alias("number")).agg(
+        F.bitmap_construct_agg(position).alias("all"), F.bitmap_construct_agg(F.when(F.col("reached") >= since, position)).alias("recent")
     )
     filters = np.zeros((2, bits // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for number, *both in bitmaps.toLocalIterator():
@@ -153,21 +199,20 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int =
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     shard = F.pmod(F.xxhash64("text"), F.lit(shards))
     nothing = np.zeros((2, BITMAP_BITS // 8), np.uint8)
+    word_keys = [stored(_word_keys(texts.where(shard == number)), "word-keys") for number in range(shards)]
     filters, scans, frequent = nothing, [], []
     while filters is not None or len(scans) < shards:
         step = len(scans)
-        found = _counted(texts.where(shard == step % shards), step < shards, nothing if filters is None else filters)
+        found = _counted_keys(word_keys[step % shards], step < shards, nothing if filters is None else filters)
         scans.append(stored(found, "phrase-scans"))
         last_round = reduce(DataFrame.unionAll, scans[-shards:])
-        totals = last_round.groupBy("lang", "phrase").agg(F.sum("found").alias("count")).where(F.col("count") >= min_count)
-        frequent.append(stored(totals.withColumn("reached", F.lit(step)), "frequent-phrases"))
-        so_far = (
-            reduce(DataFrame.unionAll, frequent)
-            .groupBy("lang", "phrase")
-            .agg(F.max("count").alias("count"), F.min("reached").alias("reached"))
-        )
-        filters = _filters(so_far, step + 1 - shards)
-    return so_far.drop("reached")
+        totals = last_round.groupBy("length", "key").agg(F.sum("found").alias("count")).where(F.col("count") >= min_count)
+        frequent.append(stored(totals.select("length", "key", F.lit(step).alias("reached")), "frequent-keys"))
+        so_far = reduce(DataFrame.unionAll, frequent).groupBy("length", "key").agg(F.min("reached").alias("reached"))
+        filters = _filters(so_far.where(F.col("length") < LONGEST_PHRASE), step + 1 - shards)
+    everything = _filters(so_far, 0)
+    counted = _counted_phrases(texts, (nothing if everything is None else everything)[0])
+    return counted.groupBy("lang", "phrase").agg(F.sum("found").alias("count")).where(F.col("count") >= min_count)
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = 2000) -> DataFrame:

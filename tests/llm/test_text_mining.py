@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from snapmart.llm.byte_pairs import BytePairs, decoded, encoded, sufficient_lookahead
-from snapmart.llm.collocations import collocations, frequent_phrases
+from snapmart.llm.collocations import ROW_KEYS, _counted_keys, _word_keys, collocations, frequent_phrases
 from snapmart.llm.periodic_runs import periodic_runs, run_summary, runs_of_texts
 from snapmart.llm.queries import tokenizer_file
 
@@ -167,3 +167,18 @@ def test_phrases_that_become_frequent_late_are_counted_in_all_shards(spark):
     rows = [("a", f"rare pair here {number}", "en", 1, "x") for number in range(31)]
     counts = {r.phrase: r["count"] for r in frequent_phrases(spark.createDataFrame(rows, SCHEMA), min_count=31).collect()}
     assert counts == {"": 124, "rare": 31, "pair": 31, "here": 31, "rare pair": 31, "pair here": 31, "rare pair here": 31}
+
+
+def test_scans_count_keys_made_once_from_the_texts(spark):
+    # Made-up texts: short sentences, one far longer than a row of keys, and the same words in two languages.
+    rows = [("one two. one two", "en")] * 400 + [("one two", "fr"), ("", "fr"), ("long " * 3 * ROW_KEYS, "fr")]
+    keys = _word_keys(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    stored_rows = [np.frombuffer(row.keys, np.uint64) for row in keys.collect()]
+    assert all(row[-1] == 0 for row in stored_rows) and len(stored_rows) > 3
+    everything = np.full((2, 4096), 255, np.uint8)
+    counts = Counter()
+    for row in _counted_keys(keys, True, everything).collect():
+        counts[row.length, row.key] += row.found
+    long = 3 * ROW_KEYS
+    expected = [(1, 800), (1, 800), (2, 800), (1, 1), (1, 1), (2, 1), *((length, long + 1 - length) for length in range(1, 5))]
+    assert sorted((length, found) for (length, _), found in counts.items()) == sorted(expected)
